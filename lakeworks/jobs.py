@@ -8,9 +8,16 @@ write into a fresh folder under the session's shared folder (``spark.checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks import session
-from lakeworks.plans import gold, silver
+from lakeworks.functions.timestamps import matched_format, parse_timestamp
+from lakeworks.operators import profiling
+from lakeworks.operators.cleaning import ROW_ORDER, clean_prefix, coerced, prepare
+from lakeworks.operators.dedup import keep_first
+from lakeworks.operators.stats import approx_medians, exact_medians, modes
+from lakeworks.plans import analytics, audits, gold, silver
+from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +58,281 @@ def traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
 def combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Daily traffic per area and weather condition, over same-hour traffic-weather pairs."""
     return gold.combined_analysis(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
+# --- single operators on the raw feeds -------------------------------------------------------
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic without repeated payloads, keeping the earliest arrival of each."""
+    raw = _raw(spark, folder, "raw_traffic")
+    return keep_first(raw, ROW_ORDER, ["row_seq", "traffic_id"])
+
+
+def _both_raw(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    t = _raw(spark, folder, "raw_traffic").select(F.lit("raw_traffic").alias("table_name"), *columns)
+    w = _raw(spark, folder, "raw_weather").select(F.lit("raw_weather").alias("table_name"), *columns)
+    return t.unionByName(w)
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw event-time text parsed, with the layout that read it."""
+    rows = _both_raw(spark, folder, ["row_seq", "date_time"]).dropDuplicates(["table_name", "row_seq"])
+    return rows.select(
+        "table_name", "row_seq", "date_time",
+        parse_timestamp(F.col("date_time")).alias("parsed"),
+        matched_format(F.col("date_time")).alias("format"),
+    )
+
+
+def coerce_and_clip(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw weather measures as numbers clamped to their ranges, NULL kept."""
+    raw = _raw(spark, folder, "raw_weather")
+    cols = [
+        coerced(raw, r).cast("long" if r.value_type == "int" else "double").alias(r.column)
+        for r in WEATHER_RULES.ranges
+    ]
+    return raw.select("row_seq", *cols)
+
+
+def _survivors(spark: SparkSession, folder: str, table: str, rules: CleaningRules) -> DataFrame:
+    return prepare(clean_prefix(_raw(spark, folder, table), rules), rules)
+
+
+def _median_rows(spark: SparkSession, folder: str, approximate: bool) -> DataFrame:
+    parts = []
+    for table, rules in (("raw_traffic", TRAFFIC_RULES), ("raw_weather", WEATHER_RULES)):
+        cols = [r.column for r in rules.ranges if r.fill == "median"]
+        data = _survivors(spark, folder, table, rules)
+        stats = approx_medians(data, cols) if approximate else exact_medians(data, cols)
+        names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
+        ints = [r.column for r in rules.ranges if r.value_type == "int"]
+        full = names.join(stats, "column_name", "left").select(
+            F.lit(table).alias("table_name"), "column_name", "pos",
+            F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
+            F.col("median").cast("double").alias("median"),
+            F.when(F.col("column_name").isin(*ints), F.floor(F.abs("median")) * F.signum("median"))
+            .otherwise(F.col("median")).cast("double").alias("fill_value"),
+        )
+        parts.append(full)
+    return parts[0].unionByName(parts[1]).drop("pos")
+
+
+def column_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact medians of the clipped measures over the rows that reach imputation."""
+    return _median_rows(spark, folder, approximate=False)
+
+
+def approx_column_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate medians (rank error far below 1%) of the clipped measures."""
+    return _median_rows(spark, folder, approximate=True).drop("fill_value")
+
+
+def column_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent values of the traffic label columns over the rows that reach repair."""
+    data = _survivors(spark, folder, "raw_traffic", TRAFFIC_RULES)
+    cols = [lab.column for lab in TRAFFIC_RULES.labels]
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    found = modes(data, cols)
+    return names.join(found, "column_name", "left").select(
+        "column_name", "mode", F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences")
+    )
+
+
+def title_case_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How each distinct raw area and weather-condition text is stripped and title-cased."""
+    a = audits.label_normalisation(_raw(spark, folder, "raw_traffic"), "area")
+    w = audits.label_normalisation(_raw(spark, folder, "raw_weather"), "weather_condition")
+    return a.unionByName(w)
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of every raw traffic label value, NULL as its own bucket."""
+    raw = _raw(spark, folder, "raw_traffic")
+    return profiling.value_counts(raw, ["area", "congestion_level", "road_condition", "city"])
+
+
+PROFILED = ("raw_traffic", "raw_weather", "bronze_csv_lines", "range_rules", "label_rules")
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and per-column type, position and NULL count of every project table."""
+    parts = [profiling.table_profile(t, _raw(spark, folder, t)) for t in PROFILED]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def head_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five raw traffic rows in arrival order."""
+    return profiling.head_rows(_raw(spark, folder, "raw_traffic"), "row_seq", 5)
+
+
+def top_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent raw ids and event-time texts of each feed."""
+    parts = []
+    for table, cols in (("raw_traffic", ["traffic_id", "date_time"]), ("raw_weather", ["weather_id", "date_time"])):
+        raw = _raw(spark, folder, table)
+        for c in cols:
+            top = profiling.top_values(raw, c, 10)
+            parts.append(top.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rank", "value", "occurrences"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def extreme_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The five lowest and highest distinct raw humidity values with their counts."""
+    return profiling.extreme_values(_raw(spark, folder, "raw_weather"), "humidity", 5)
+
+
+def tail_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The last five entries of the ascending raw vehicle-count frequency table."""
+    return profiling.tail_values(_raw(spark, folder, "raw_traffic"), "vehicle_count", 5)
+
+
+# --- audits ----------------------------------------------------------------------------------
+
+def _rules(spark: SparkSession, folder: str, base: CleaningRules) -> CleaningRules:
+    return rules_from_tables(base, _raw(spark, folder, "range_rules"), _raw(spark, folder, "label_rules"))
+
+
+def _per_feed(fn) -> DataFrame:
+    t = fn("raw_traffic", TRAFFIC_RULES)
+    w = fn("raw_weather", WEATHER_RULES)
+    return t.unionByName(w)
+
+
+def cleaning_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows removed before the column rules, with the first reason for each."""
+    return _per_feed(lambda t, r: audits.cleaning_quarantine(_raw(spark, folder, t), r, t))
+
+
+def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each cleaning stage for both feeds."""
+    return _per_feed(lambda t, r: audits.cleaning_stage_counts(_raw(spark, folder, t), r, t))
+
+
+def fault_census(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, invalid, out-of-range and valid counts of every raw column."""
+    return _per_feed(lambda t, r: audits.fault_census(_raw(spark, folder, t), _rules(spark, folder, r), t))
+
+
+def timestamp_format_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw event-time texts counted by layout."""
+    return _per_feed(lambda t, r: audits.timestamp_format_census(_raw(spark, folder, t), t))
+
+
+def duplicate_payload_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of raw traffic readings repeating one payload."""
+    return audits.duplicate_payload_groups(_raw(spark, folder, "raw_traffic"), "traffic_id")
+
+
+def id_reuse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading ids reused for different payloads, in both feeds."""
+    return _per_feed(lambda t, r: audits.id_reuse_report(_raw(spark, folder, t), r.id_column, t))
+
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic readings more than an hour behind the latest event time seen before them."""
+    return audits.late_rows(_raw(spark, folder, "raw_traffic"))
+
+
+def classify_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic congestion levels recomputed and compared."""
+    return audits.congestion_check(_raw(spark, folder, "raw_traffic"))
+
+
+def derive_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw weather seasons recomputed from the event month and compared."""
+    return audits.season_check(_raw(spark, folder, "raw_weather"))
+
+
+def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the silver tables' promises, per column and check."""
+    t = audits.silver_validation(clean_traffic(spark, folder), _rules(spark, folder, TRAFFIC_RULES), "clean_traffic")
+    w = audits.silver_validation(clean_weather(spark, folder), _rules(spark, folder, WEATHER_RULES), "clean_weather")
+    return t.unionByName(w)
+
+
+def rule_driven_clean_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean traffic with ranges, fills and allow-lists read from the rule tables."""
+    return silver.clean_traffic(_raw(spark, folder, "raw_traffic"), _rules(spark, folder, TRAFFIC_RULES))
+
+
+def rule_driven_clean_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean weather with ranges, fills and allow-list read from the rule tables."""
+    return silver.clean_weather(_raw(spark, folder, "raw_weather"), _rules(spark, folder, WEATHER_RULES))
+
+
+# --- analyses over silver --------------------------------------------------------------------
+
+def hourly_traffic_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic totals per area."""
+    return analytics.hourly_traffic_by_area(clean_traffic(spark, folder))
+
+
+def daily_weather_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather figures per condition."""
+    return analytics.daily_weather_by_condition(clean_weather(spark, folder))
+
+
+def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly climate figures."""
+    return analytics.monthly_climate(clean_weather(spark, folder))
+
+
+def accidents_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents and speed per prevailing weather condition of the reading's hour."""
+    return analytics.accidents_by_weather(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
+def congestion_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Congestion shares and mean speed per area and hour of day."""
+    return analytics.congestion_by_hour_of_day(clean_traffic(spark, folder))
+
+
+def speed_rain_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, correlation of hourly speed and rainfall."""
+    return analytics.speed_rain_correlation(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
+def weather_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, traffic hours and readings without weather."""
+    return analytics.weather_coverage_gaps(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
+def season_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic figures per season and area."""
+    return analytics.season_area_summary(clean_traffic(spark, folder))
+
+
+def busiest_hours_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest hours."""
+    return analytics.busiest_hours(clean_traffic(spark, folder), 10)
+
+
+def worst_accident_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten area-days with most accidents."""
+    return analytics.worst_accident_days(clean_traffic(spark, folder), 10)
+
+
+def hourly_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather readings of each clean traffic reading's hour."""
+    return analytics.hourly_match_counts(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
+def daily_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and distinct ids per day and area."""
+    return analytics.daily_distinct_ids(clean_traffic(spark, folder))
+
+
+def approx_distinct_daily_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and estimated distinct ids per day and area."""
+    return analytics.daily_distinct_ids(clean_traffic(spark, folder), approximate=True)
+
+
+def approx_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily analysis with estimated distinct reading counts."""
+    return gold.combined_analysis(clean_traffic(spark, folder), clean_weather(spark, folder), approximate=True)

@@ -73,7 +73,7 @@ def weather_hours(clean_weather: DataFrame) -> DataFrame:
 GROUP = ["analysis_day", "area", "weather_condition"]
 
 
-def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame) -> DataFrame:
+def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Daily traffic per area and weather condition over traffic-weather pairs of the same hour.
 
     The figures are those of pairing every traffic row with every weather row of its city and
@@ -88,7 +88,12 @@ def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame) -> Dat
 
     Both joins have a small, aggregated right side, which adaptive execution broadcasts when
     its measured size allows, and a fan-out bounded by the number of conditions or areas.
+    With ``approximate`` the two distinct counts are HyperLogLog++ estimates (relative
+    standard deviation ``rsd``); everything else stays exact.
     """
+    def distinct(col: str) -> Column:
+        return F.approx_count_distinct(col, rsd) if approximate else F.count_distinct(col)
+
     t = traffic_hours(clean_traffic)
     w = weather_hours(clean_weather)
     per_hour = w.groupBy("city", "hour", "weather_condition").agg(
@@ -100,7 +105,7 @@ def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame) -> Dat
     weight = F.coalesce(F.col("nw"), F.lit(1))
     cond = F.coalesce(F.col("weather_condition"), F.lit(UNKNOWN))
     traffic_side = paired.groupBy("analysis_day", "area", cond.alias("weather_condition")).agg(
-        F.count_distinct("traffic_id").alias("traffic_measurements"),
+        distinct("traffic_id").alias("traffic_measurements"),
         F.sum("temp_sum").alias("temp_sum"),
         F.sum("temp_n").alias("temp_n"),
         F.sum(F.col("avg_speed_kmh").cast("decimal(18,3)") * weight).alias("speed_sum"),
@@ -114,7 +119,7 @@ def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame) -> Dat
         w.select("city", "hour", "weather_condition", "weather_id")
         .join(traffic_keys, ["city", "hour"], "inner")
         .groupBy(*GROUP)
-        .agg(F.count_distinct("weather_id").alias("weather_measurements"))
+        .agg(distinct("weather_id").alias("weather_measurements"))
     )
     out = traffic_side.join(weather_ids, GROUP, "left").where(F.col("traffic_measurements") > 0)
     return out.select(
