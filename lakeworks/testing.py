@@ -1,0 +1,44 @@
+"""Comparison of a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = ("raw_traffic", "raw_weather", "bronze_csv_lines", "range_rules", "label_rules")
+
+
+def duckdb_rows(folder: str, sql: str, tables: tuple[str, ...] = TABLES) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits)
+    if hasattr(v, "is_finite"):  # Decimal
+        return round(float(v), digits)
+    return v
+
+
+def same_rows(df: DataFrame, folder: str, sql: str, digits: int = 6) -> tuple[bool, str]:
+    """Order-insensitive equality of columns and rows (doubles compared to ``digits`` places)."""
+    cols, expected = duckdb_rows(folder, sql)
+    got = [tuple(r) for r in df.collect()]
+    if list(df.columns) != cols:
+        return False, f"columns differ: {df.columns} vs {cols}"
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
+    if a == b:
+        return True, f"{len(got)} rows equal"
+    extra, missing = a - b, b - a
+    return False, f"{len(got)} vs {len(expected)} rows; only spark {list(extra.items())[:3]}; only duckdb {list(missing.items())[:3]}"
