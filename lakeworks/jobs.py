@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from lakeworks import session
 from lakeworks.functions.timestamps import matched_format, parse_timestamp
 from lakeworks.operators import profiling
-from lakeworks.operators.cleaning import ROW_ORDER, clean_prefix, coerced, prepare
+from lakeworks.operators.cleaning import ROW_ORDER, clean, clean_prefix, coerced, prepare
 from lakeworks.operators.dedup import keep_first
 from lakeworks.operators.stats import approx_medians, exact_medians, modes
-from lakeworks.plans import analytics, audits, gold, silver
+from lakeworks.plans import analytics, audits, etl, gold, silver
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
+from lakeworks.sources import csv, landed, text
+from lakeworks.sources.lake import Lake, new_version
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -336,3 +338,127 @@ def approx_distinct_daily_ids(spark: SparkSession, folder: str) -> DataFrame:
 def approx_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The daily analysis with estimated distinct reading counts."""
     return gold.combined_analysis(clean_traffic(spark, folder), clean_weather(spark, folder), approximate=True)
+
+
+# --- storage: CSV tables, layers and the end-to-end run ---------------------------------------
+
+def _lake(spark: SparkSession, purpose: str) -> Lake:
+    return Lake(spark, session.fresh_dir(spark, purpose))
+
+
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both raw tables unchanged in bronze; report the rows read back."""
+    lake = _lake(spark, "bronze-landing")
+    run_id = new_version()
+    etl.store_bronze(lake, _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"), run_id)
+    return etl.layer_counts(lake, "bronze", etl.BRONZE_TABLES)
+
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic stored as headered CSV in a fresh folder and read back with its types."""
+    return csv.csv_roundtrip(_raw(spark, folder, "raw_traffic"), session.fresh_dir(spark, "csv-roundtrip"))
+
+
+def text_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV objects stored as text unchanged and read back line by line."""
+    root = session.fresh_dir(spark, "text-sink")
+    text.store_text_objects(_raw(spark, folder, "bronze_csv_lines"), root)
+    return text.read_text_objects(spark, root)
+
+
+def silver_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three silver tables built from the raw tables; report their row counts."""
+    lake = _lake(spark, "silver-layer")
+    etl.store_silver(lake, new_version(), _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"))
+    return etl.layer_counts(lake, "silver", etl.SILVER_TABLES)
+
+
+def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Store silver, then the three gold summaries built from stored silver; report gold counts."""
+    lake = _lake(spark, "gold-layer")
+    run_id = new_version()
+    etl.store_silver(lake, run_id, _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"))
+    etl.store_gold(lake, run_id)
+    return etl.layer_counts(lake, "gold", etl.GOLD_TABLES)
+
+
+def _run(spark: SparkSession, folder: str, lake: Lake, run_id: str) -> etl.RunReport:
+    report = etl.run_etl(lake, _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"), run_id)
+    return report
+
+
+def etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver and gold in order; every stored table with its row count."""
+    lake = _lake(spark, "etl-run")
+    report = _run(spark, folder, lake, new_version())
+    if not report.ok:
+        raise etl.RunStopped(f"stage {report.failed_stage} failed: {report.error}")
+    return lake.inventory()
+
+
+def etl_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A run stopped while storing silver weather, then restarted; ends as an uninterrupted run."""
+    lake = _lake(spark, "etl-restart")
+    run_id = new_version()
+    group = f"etl-{run_id}"
+    spark.sparkContext.setJobGroup(group, "run to be stopped", interruptOnCancel=True)
+    stopper = etl.stop_while_storing(spark, lake, "silver", "clean_weather", group)
+    try:
+        first = _run(spark, folder, lake, run_id)
+    finally:
+        stopper.set()
+        spark.sparkContext.setJobGroup("etl-resume", "resumed run")
+    if first.ok:
+        raise etl.RunStopped("the run was expected to stop while storing silver/clean_weather")
+    second = _run(spark, folder, lake, run_id)
+    if not second.ok:
+        raise etl.RunStopped(f"stage {second.failed_stage} failed: {second.error}")
+    return lake.inventory()
+
+
+def layer_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What each layer holds after an end-to-end run."""
+    return etl_run(spark, folder)
+
+
+# --- landed CSV objects ----------------------------------------------------------------------
+
+def bronze_csv_ingest_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed traffic CSV lines parsed into typed raw rows."""
+    return landed.ingest(_raw(spark, folder, "bronze_csv_lines"), "raw_traffic")
+
+
+def bronze_csv_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed weather CSV lines parsed into typed raw rows."""
+    return landed.ingest(_raw(spark, folder, "bronze_csv_lines"), "raw_weather")
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed CSV line that cannot become a typed row, with the reason."""
+    return landed.quarantine(_raw(spark, folder, "bronze_csv_lines"))
+
+
+LANDED_ORDER = ("landed_at", "object_key", "line_no")
+
+
+def _clean_landed(spark: SparkSession, folder: str, table: str, rules: CleaningRules) -> DataFrame:
+    session.shared_dir(spark)
+    # The typed rows are the bronze table; checkpointing them into the shared folder keeps
+    # the parse out of the cleaning plan, which reads them twice (statistics and output).
+    rows = landed.ingest_with_arrival(_raw(spark, folder, "bronze_csv_lines"), table).checkpoint()
+    return clean(rows, rules, LANDED_ORDER).drop("landed_at")
+
+
+def clean_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver traffic built from landed CSV objects, first arrivals kept."""
+    return _clean_landed(spark, folder, "raw_traffic", TRAFFIC_RULES)
+
+
+def clean_landed_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver weather built from landed CSV objects, first arrivals kept."""
+    return _clean_landed(spark, folder, "raw_weather", WEATHER_RULES)
+
+
+def landed_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily traffic-weather analysis from landed CSV objects."""
+    return gold.combined_analysis(clean_landed_traffic(spark, folder), clean_landed_weather(spark, folder))
