@@ -382,9 +382,8 @@ def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     return etl.layer_counts(lake, "gold", etl.GOLD_TABLES)
 
 
-def _run(spark: SparkSession, folder: str, lake: Lake, run_id: str) -> etl.RunReport:
-    report = etl.run_etl(lake, _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"), run_id)
-    return report
+def _run(spark: SparkSession, folder: str, lake: Lake, run_id: str, interrupt: etl.Interrupt | None = None) -> etl.RunReport:
+    return etl.run_etl(lake, _raw(spark, folder, "raw_weather"), _raw(spark, folder, "raw_traffic"), run_id, interrupt)
 
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,18 +395,15 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     return lake.inventory()
 
 
+def _stop_in_silver_weather(layer: str, table: str, df: DataFrame) -> DataFrame:
+    return etl.failing_after_first_partition(df) if (layer, table) == ("silver", "clean_weather") else df
+
+
 def etl_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A run stopped while storing silver weather, then restarted; ends as an uninterrupted run."""
     lake = _lake(spark, "etl-restart")
     run_id = new_version()
-    group = f"etl-{run_id}"
-    spark.sparkContext.setJobGroup(group, "run to be stopped", interruptOnCancel=True)
-    stopper = etl.stop_while_storing(spark, lake, "silver", "clean_weather", group)
-    try:
-        first = _run(spark, folder, lake, run_id)
-    finally:
-        stopper.set()
-        spark.sparkContext.setJobGroup("etl-resume", "resumed run")
+    first = _run(spark, folder, lake, run_id, _stop_in_silver_weather)
     if first.ok:
         raise etl.RunStopped("the run was expected to stop while storing silver/clean_weather")
     second = _run(spark, folder, lake, run_id)

@@ -11,11 +11,11 @@ restarted run ends with exactly the tables of an uninterrupted one.
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeworks import schemas
 from lakeworks.plans import gold, silver
@@ -45,18 +45,28 @@ class RunReport:
         return self.failed_stage is None
 
 
-def _store_once(lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str) -> None:
+Interrupt = Callable[[str, str, DataFrame], DataFrame]
+
+
+def _store_once(
+    lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None
+) -> None:
     """Store a table for this run unless the run already committed it."""
     done = [v for v in lake.versions(layer, table) if f"-{run_id}-" in v]
     if done:
         log.info("%s/%s already stored by run %s", layer, table, run_id)
         return
-    lake.store(layer, table, build(), run_id)
+    df = build()
+    if interrupt is not None:
+        df = interrupt(layer, table, df)
+    lake.store(layer, table, df, run_id)
 
 
-def store_bronze(lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str) -> None:
-    _store_once(lake, "bronze", "raw_weather", lambda: raw_weather, run_id)
-    _store_once(lake, "bronze", "raw_traffic", lambda: raw_traffic, run_id)
+def store_bronze(
+    lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str, interrupt: Interrupt | None = None
+) -> None:
+    _store_once(lake, "bronze", "raw_weather", lambda: raw_weather, run_id, interrupt)
+    _store_once(lake, "bronze", "raw_traffic", lambda: raw_traffic, run_id, interrupt)
 
 
 def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -65,11 +75,13 @@ def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame]:
     return weather, traffic
 
 
-def store_silver(lake: Lake, run_id: str, weather: DataFrame, traffic: DataFrame) -> None:
+def store_silver(
+    lake: Lake, run_id: str, weather: DataFrame, traffic: DataFrame, interrupt: Interrupt | None = None
+) -> None:
     cw, ct = silver.clean_weather(weather), silver.clean_traffic(traffic)
-    _store_once(lake, "silver", "clean_traffic", lambda: ct, run_id)
-    _store_once(lake, "silver", "clean_weather", lambda: cw, run_id)
-    _store_once(lake, "silver", "merged_data", lambda: silver.merged_data(cw, ct), run_id)
+    _store_once(lake, "silver", "clean_traffic", lambda: ct, run_id, interrupt)
+    _store_once(lake, "silver", "clean_weather", lambda: cw, run_id, interrupt)
+    _store_once(lake, "silver", "merged_data", lambda: silver.merged_data(cw, ct), run_id, interrupt)
 
 
 def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -78,20 +90,26 @@ def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
     return ct, cw
 
 
-def store_gold(lake: Lake, run_id: str) -> None:
+def store_gold(lake: Lake, run_id: str, interrupt: Interrupt | None = None) -> None:
     ct, cw = read_silver(lake)
-    _store_once(lake, "gold", "weather_summary", lambda: gold.weather_summary(cw), run_id)
-    _store_once(lake, "gold", "traffic_summary", lambda: gold.traffic_summary(ct), run_id)
-    _store_once(lake, "gold", "combined_analysis", lambda: gold.combined_analysis(ct, cw), run_id)
+    _store_once(lake, "gold", "weather_summary", lambda: gold.weather_summary(cw), run_id, interrupt)
+    _store_once(lake, "gold", "traffic_summary", lambda: gold.traffic_summary(ct), run_id, interrupt)
+    _store_once(lake, "gold", "combined_analysis", lambda: gold.combined_analysis(ct, cw), run_id, interrupt)
 
 
-def run_etl(lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str) -> RunReport:
-    """Run (or resume) the three stages in order; stop at the first failure and report it."""
+def run_etl(
+    lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str, interrupt: Interrupt | None = None
+) -> RunReport:
+    """Run (or resume) the three stages in order; stop at the first failure and report it.
+
+    ``interrupt`` may replace the frame about to be stored for a (layer, table), for
+    instance with :func:`failing_after_first_partition` to test restarts.
+    """
     report = RunReport(run_id)
     steps = {
-        "bronze": lambda: store_bronze(lake, raw_weather, raw_traffic, run_id),
-        "silver": lambda: store_silver(lake, run_id, *read_bronze(lake)),
-        "gold": lambda: store_gold(lake, run_id),
+        "bronze": lambda: store_bronze(lake, raw_weather, raw_traffic, run_id, interrupt),
+        "silver": lambda: store_silver(lake, run_id, *read_bronze(lake), interrupt),
+        "gold": lambda: store_gold(lake, run_id, interrupt),
     }
     for stage in STAGES:
         try:
@@ -113,22 +131,10 @@ def layer_counts(lake: Lake, layer: str, tables: tuple[str, ...]) -> DataFrame:
     return out
 
 
-def stop_while_storing(spark: SparkSession, lake: Lake, layer: str, table: str, group: str) -> threading.Event:
-    """Cancel the Spark jobs of ``group`` once ``layer/table`` has started to be written.
+def failing_after_first_partition(df: DataFrame) -> DataFrame:
+    """``df`` whose tasks fail after the first partition, as a crash in mid-store would.
 
-    Used to stop a run in the middle of storing a table, as a crash would. Setting the
-    returned event ends the watch.
+    Storing it leaves a version with some part files and no commit marker.
     """
-    base = lake.table_path(layer, table)
-    done = threading.Event()
-
-    def watch() -> None:
-        while not done.is_set():
-            started = [n for n, d in lake.files.children(base) if d and n.startswith("v=")]
-            if started:
-                spark.sparkContext.cancelJobGroup(group)
-                return
-            done.wait(0.05)
-
-    threading.Thread(target=watch, daemon=True).start()
-    return done
+    stop = F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("run stopped while storing"))).otherwise(F.lit(True))
+    return df.repartition(4).where(stop.cast("boolean"))
