@@ -434,7 +434,7 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return landed.quarantine(_raw(spark, folder, "bronze_csv_lines"))
 
 
-LANDED_ORDER = ("landed_at", "object_key", "line_no")
+LANDED_ORDER = ("arrival_seq",)
 
 
 def _clean_landed(spark: SparkSession, folder: str, table: str, rules: CleaningRules) -> DataFrame:
@@ -442,7 +442,11 @@ def _clean_landed(spark: SparkSession, folder: str, table: str, rules: CleaningR
     # The typed rows are the bronze table; checkpointing them into the shared folder keeps
     # the parse out of the cleaning plan, which reads them twice (statistics and output).
     rows = landed.ingest_with_arrival(_raw(spark, folder, "bronze_csv_lines"), table).checkpoint()
-    return clean(rows, rules, LANDED_ORDER).drop("landed_at")
+    keyed = rows.drop("object_key", "line_no")
+    cleaned = clean(keyed, rules, LANDED_ORDER)
+    lines = rows.select("arrival_seq", "object_key", "line_no")
+    out = cleaned.join(lines, "arrival_seq")
+    return out.select("object_key", "line_no", *[c for c in cleaned.columns if c != "arrival_seq"])
 
 
 def clean_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,15 +161,16 @@ def duplicate_payload_groups(raw: DataFrame, id_column: str) -> DataFrame:
     rows = raw.distinct()
     payload = payload_columns(rows, ["row_seq", id_column])
     groups = rows.groupBy(*payload).agg(
-        F.min(F.struct("row_seq", id_column)).alias("first"),
+        F.min("row_seq").alias("first_row_seq"),
+        F.min_by(id_column, "row_seq").alias("kept_id"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(id_column).alias("distinct_ids"),
     )
     return groups.where(F.col("copies") >= 2).select(
-        F.col("first.row_seq").alias("first_row_seq"),
+        "first_row_seq",
         F.col("copies").cast("long").alias("copies"),
         F.col("distinct_ids").cast("long").alias("distinct_ids"),
-        F.col(f"first.{id_column}").alias("kept_id"),
+        "kept_id",
     )
 
 
