@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from lakeworks import session
 from lakeworks.functions.timestamps import matched_format, parse_timestamp
-from lakeworks.operators import profiling
+from lakeworks.operators import components, profiling, sketches
 from lakeworks.operators.cleaning import ROW_ORDER, clean, clean_prefix, coerced, prepare
 from lakeworks.operators.dedup import keep_first
 from lakeworks.operators.stats import approx_medians, exact_medians, modes
-from lakeworks.plans import analytics, audits, etl, gold, silver
+from lakeworks.plans import analytics, audits, etl, gold, models, silver
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
-from lakeworks.sources import csv, landed, text
+from lakeworks.sources import csv, landed, synthetic, text
 from lakeworks.sources.lake import Lake, new_version
 
 
@@ -462,3 +462,78 @@ def clean_landed_weather(spark: SparkSession, folder: str) -> DataFrame:
 def landed_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The daily traffic-weather analysis from landed CSV objects."""
     return gold.combined_analysis(clean_landed_traffic(spark, folder), clean_landed_weather(spark, folder))
+
+
+# --- estimates, models and clusters over the raw traffic feed --------------------------------
+
+def approx_top_traffic_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic ids holding at least 1% of the rows, with bounded-error counts.
+
+    Merged Misra-Gries summaries with 2001 counters: every id at 1% or more is reported,
+    none below 0.95%, and each estimate is at most 0.05% of the rows below the true count.
+    """
+    session.shared_dir(spark)
+    raw = _raw(spark, folder, "raw_traffic")
+    return sketches.heavy_hitters(raw, "traffic_id", share=0.01, error=0.0005).select("traffic_id", "est_occurrences")
+
+
+SAMPLE_SEED = 20240601
+
+
+def sampled_fault_rates(spark: SparkSession, folder: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Missing-value rate of each raw traffic column from a seeded, content-decided 1% sample."""
+    raw = _raw(spark, folder, "raw_traffic")
+    columns = [c for c in raw.columns if c != "row_seq"]
+    return sketches.sampled_null_rates(raw, columns, 0.01, seed)
+
+
+def accident_count_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Poisson regression coefficients of accident counts over the clean traffic table."""
+    return models.accident_count_model(clean_traffic(spark, folder))
+
+
+def congestion_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A decision tree learns congestion levels; held-out readings (row_seq % 7 = 3) are labelled.
+
+    Labelled rows are the distinct readings whose stated level is Low, Medium or High.
+    """
+    raw = _raw(spark, folder, "raw_traffic")
+    labelled = (
+        raw.where(F.col("congestion_level").isin(*models.LEVELS))
+        .select("row_seq", "vehicle_count", "avg_speed_kmh", "congestion_level")
+        .dropDuplicates(["row_seq"])
+    )
+    held_out = F.pmod(F.col("row_seq"), F.lit(7)) == 3
+    return models.congestion_classifier(labelled.where(~held_out), labelled.where(held_out))
+
+
+def reading_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw traffic readings grouped by chains of shared ids or identical payloads."""
+    session.shared_dir(spark)
+    raw = _raw(spark, folder, "raw_traffic")
+    payload = [c for c in raw.columns if c not in ("row_seq", "traffic_id")]
+    nodes = raw.dropDuplicates(["row_seq"]).withColumnRenamed("row_seq", "node").checkpoint()
+    by_id = components.star_edges(nodes, ["traffic_id"], F.col("traffic_id").isNotNull())
+    by_payload = components.star_edges(nodes, payload)
+    labels = components.components(nodes, by_id.unionByName(by_payload))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("row_seq"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
+    )
+
+
+# --- seeded generators of dirty feeds ---------------------------------------------------------
+
+GENERATOR_SEED = 42
+
+
+def generate_weather(spark: SparkSession, folder: str, seed: int = GENERATOR_SEED) -> DataFrame:
+    """A dirty weather table, one generated reading per distinct ``row_seq`` of raw weather."""
+    ids = _raw(spark, folder, "raw_weather").select("row_seq").distinct()
+    return synthetic.generate_weather(ids, seed)
+
+
+def generate_traffic(spark: SparkSession, folder: str, seed: int = GENERATOR_SEED) -> DataFrame:
+    """A dirty traffic table, one generated reading per distinct ``row_seq`` of raw traffic."""
+    ids = _raw(spark, folder, "raw_traffic").select("row_seq").distinct()
+    return synthetic.generate_traffic(ids, seed)
