@@ -20,6 +20,7 @@ from lakeworks.plans import analytics, audits, etl, gold, models, silver
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
 from lakeworks.sources import csv, landed, synthetic, text
 from lakeworks.sources.lake import Lake, new_version
+from lakeworks.streaming.daily import DailyAnalysisStore
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -537,3 +538,26 @@ def generate_traffic(spark: SparkSession, folder: str, seed: int = GENERATOR_SEE
     """A dirty traffic table, one generated reading per distinct ``row_seq`` of raw traffic."""
     ids = _raw(spark, folder, "raw_traffic").select("row_seq").distinct()
     return synthetic.generate_traffic(ids, seed)
+
+
+# --- incremental daily analysis ---------------------------------------------------------------
+
+def combined_analysis_incremental(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """The daily analysis built by merging ``batches`` row_seq ranges of clean readings in order.
+
+    Each batch rewrites only the days it touches; the returned final table equals
+    :func:`combined_analysis` over all rows whatever the batch boundaries.
+    """
+    session.shared_dir(spark)
+    traffic = clean_traffic(spark, folder).checkpoint()
+    weather = clean_weather(spark, folder).checkpoint()
+    store = DailyAnalysisStore(spark, session.fresh_dir(spark, "daily-analysis"))
+    t_lo, t_hi = traffic.agg(F.min("row_seq"), F.max("row_seq")).first()
+    w_lo, w_hi = weather.agg(F.min("row_seq"), F.max("row_seq")).first()
+    lo = min(v for v in (t_lo, w_lo, 0) if v is not None)
+    hi = max(v for v in (t_hi, w_hi, 0) if v is not None)
+    edges = [lo + (hi - lo + 1) * i // batches for i in range(batches)] + [hi + 1]
+    for i in range(batches):
+        in_range = (F.col("row_seq") >= edges[i]) & (F.col("row_seq") < edges[i + 1])
+        store.apply(traffic.where(in_range), weather.where(in_range), i)
+    return store.result()
