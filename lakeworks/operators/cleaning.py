@@ -9,8 +9,8 @@ Cleaning runs in a fixed order, because the order changes the result:
 
 Medians and modes are taken over the rows that survive these four steps, then every numeric
 column is clipped and imputed and every label column is repaired. The statistics are one
-global aggregate (one row) joined back with a broadcast, so the whole cleaner is one plan and
-the deduplication shuffle is shared by the statistics and the output.
+global aggregate of one row, a few numbers and labels; they are read once and written into
+the output plan as literals, so the output is a single scan, deduplication and projection.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from lakeworks.functions.numeric import clip, to_number
 from lakeworks.functions.text import strip_text, title_case
 from lakeworks.functions.timestamps import DEFAULT_FORMATS, parse_timestamp
 from lakeworks.operators.dedup import keep_first
-from lakeworks.operators.stats import as_row, exact_medians, modes
+from lakeworks.operators.stats import exact_medians, modes
 from lakeworks.rules import MODE, CleaningRules, LabelRule, RangeRule
 
 ROW_ORDER = ("row_seq",)
@@ -86,27 +86,36 @@ def prepare(survivors: DataFrame, rules: CleaningRules) -> DataFrame:
     return survivors.withColumns(cols)
 
 
-def statistics(prepared: DataFrame, rules: CleaningRules) -> DataFrame | None:
-    """One row holding every median (``med_<col>``) and mode (``mode_<col>``) the rules need."""
+def statistics(prepared: DataFrame, rules: CleaningRules) -> dict[str, object]:
+    """Every median (``med_<col>``) and mode (``mode_<col>``) the rules need, read in one job."""
     median_cols = [r.column for r in rules.ranges if r.fill == "median" and r.column in prepared.columns]
     mode_cols = [lab.column for lab in rules.labels if lab.repair == MODE and lab.column in prepared.columns]
-    rows = []
+    parts = []
     if median_cols:
-        rows.append(as_row(exact_medians(prepared, median_cols), "median", median_cols, "med_"))
+        meds = exact_medians(prepared, median_cols).select("column_name", F.col("median").cast("string").alias("v"))
+        parts.append(meds.select(F.concat(F.lit("med_"), "column_name").alias("k"), "v"))
     if mode_cols:
-        rows.append(as_row(modes(prepared, mode_cols), "mode", mode_cols, "mode_"))
-    if not rows:
-        return None
-    stats = rows[0]
-    for other in rows[1:]:
-        stats = stats.crossJoin(other)
-    return stats
+        mds = modes(prepared, mode_cols).select("column_name", F.col("mode").alias("v"))
+        parts.append(mds.select(F.concat(F.lit("mode_"), "column_name").alias("k"), "v"))
+    if not parts:
+        return {}
+    found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = {r.k: r.v for r in found.collect()}
+    out: dict[str, object] = {f"mode_{c}": values.get(f"mode_{c}") for c in mode_cols}
+    for c in median_cols:
+        text = values.get(f"med_{c}")
+        out[f"med_{c}"] = float(text) if text is not None else None
+    return out
 
 
-def filled_numeric(rule: RangeRule) -> Column:
+def _stat(stats: dict[str, object], key: str, dtype: str) -> Column:
+    return F.lit(stats.get(key)).cast(dtype)
+
+
+def filled_numeric(rule: RangeRule, stats: dict[str, object]) -> Column:
     col = F.col(rule.column)
     if rule.fill == "median":
-        fill = F.col(f"med_{rule.column}")
+        fill = _stat(stats, f"med_{rule.column}", "double")
         if rule.value_type == "int":
             fill = F.floor(F.abs(fill)) * F.signum(fill)
     else:
@@ -115,24 +124,24 @@ def filled_numeric(rule: RangeRule) -> Column:
     return out.cast("long") if rule.value_type == "int" else out.cast("double")
 
 
-def repaired_label(rule: LabelRule) -> Column:
+def repaired_label(rule: LabelRule, stats: dict[str, object]) -> Column:
     col = F.col(rule.column)
-    repair = F.col(f"mode_{rule.column}") if rule.repair == MODE else F.lit(rule.repair)
+    repair = _stat(stats, f"mode_{rule.column}", "string") if rule.repair == MODE else F.lit(rule.repair)
     return F.when(col.isin(*rule.allowed), col).otherwise(repair)
 
 
-def apply_rules(prepared: DataFrame, rules: CleaningRules, stats: DataFrame | None) -> DataFrame:
+def apply_rules(prepared: DataFrame, rules: CleaningRules, stats: dict[str, object]) -> DataFrame:
     """Impute numeric columns and repair labels; output columns keep their input order."""
-    data = prepared.crossJoin(F.broadcast(stats)) if stats is not None else prepared
+    data = prepared
     exprs = {}
     for r in rules.ranges:
         if r.column in prepared.columns:
-            exprs[r.column] = filled_numeric(r)
+            exprs[r.column] = filled_numeric(r, stats)
         elif r.fill == "constant":
             exprs[r.column] = F.lit(r.fill_value).cast("long" if r.value_type == "int" else "double")
     for lab in rules.labels:
         if lab.column in prepared.columns:
-            exprs[lab.column] = repaired_label(lab)
+            exprs[lab.column] = repaired_label(lab, stats)
     columns = list(prepared.columns) + [c for c in exprs if c not in prepared.columns]
     return data.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in columns])
 

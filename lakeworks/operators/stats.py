@@ -63,14 +63,3 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     freq = value_frequencies(df, columns, "string")
     best = freq.groupBy("column_name").agg(F.min(F.struct((-F.col("occurrences")).alias("neg"), "value")).alias("b"))
     return best.select("column_name", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("occurrences"))
-
-
-def as_row(long_stats: DataFrame, value_col: str, names: Sequence[str], prefix: str) -> DataFrame:
-    """Pivot ``(column_name, value)`` statistics into a single row ``{prefix}{name}``.
-
-    The result is a global aggregate, so it is exactly one row; joining it to the data is a
-    broadcast of one row.
-    """
-    return long_stats.agg(
-        *[F.max(F.when(F.col("column_name") == n, F.col(value_col))).alias(f"{prefix}{n}") for n in names]
-    )

@@ -52,7 +52,7 @@ STAGES = ("input", "deduplicated", "id_present", "time_parsed", "city_kept")
 
 def cleaning_stage_counts(raw: DataFrame, rules: CleaningRules, table_name: str) -> DataFrame:
     """Rows left after each cleaning stage; the counts never rise."""
-    total = raw.agg(F.count(F.lit(1)).alias("n1"))
+    total = raw.count()
     kept = keep_first(raw, ROW_ORDER, ["row_seq", rules.id_column])
     ok_id = id_present(kept, rules.id_column)
     ok_time = ok_id & parse_timestamp(F.col("date_time")).isNotNull()
@@ -63,7 +63,7 @@ def cleaning_stage_counts(raw: DataFrame, rules: CleaningRules, table_name: str)
         F.count(F.when(ok_time, 1)).alias("n4"),
         F.count(F.when(ok_city, 1)).alias("n5"),
     )
-    both = total.crossJoin(later)
+    both = later.withColumn("n1", F.lit(total))
     cells = F.array(
         *[F.struct(F.lit(i + 1).alias("stage_no"), F.lit(s).alias("stage"), F.col(f"n{i + 1}").alias("rows_after"))
           for i, s in enumerate(STAGES)]
@@ -147,12 +147,13 @@ def timestamp_format_census(raw: DataFrame, table_name: str) -> DataFrame:
     """Rows per event-time layout (``none`` when no layout reads the text) and their share."""
     fmt = F.coalesce(matched_format(F.col("date_time")), F.lit("none"))
     counts = raw.groupBy(fmt.alias("format")).agg(F.count(F.lit(1)).alias("rows"))
-    total = raw.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(total).select(
+    # One row per layout, so the window over all of them is a handful of rows.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select(
         F.lit(table_name).alias("table_name"),
         "format",
         F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") / F.col("total")).alias("share"),
+        (F.col("rows") / total).alias("share"),
     )
 
 
