@@ -108,3 +108,13 @@ def test_empty_input_gives_empty_result_with_schema(spark):
     out = silver.clean_traffic(spark.createDataFrame([], RAW_TRAFFIC))
     assert out.count() == 0
     assert out.columns == [f.name for f in RAW_TRAFFIC.fields]
+
+
+def test_timestamp_format_census_shares(spark):
+    from lakeworks.plans import audits
+
+    rows = [traffic_row(1), traffic_row(2, date_time="01/05/2023 10:00"), traffic_row(3, date_time="TBD"),
+            traffic_row(4, date_time="2023-05-01T10:00")]
+    out = {r.format: (r.rows, r.share) for r in audits.timestamp_format_census(spark.createDataFrame(rows, RAW_TRAFFIC), "t").collect()}
+    assert out == {"yyyy-MM-dd HH:mm:ss": (1, 0.25), "dd/MM/yyyy HH:mm": (1, 0.25), "none": (1, 0.25),
+                   "yyyy-MM-dd'T'HH:mm": (1, 0.25)}
