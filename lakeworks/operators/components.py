@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+# Pointer jumping needs about log2 of the longest chain in rounds; far more means a fault.
+MAX_ROUNDS = 1000
 
 
 def star_edges(nodes: DataFrame, key: Sequence[Column] | Sequence[str], where: Column | None = None) -> DataFrame:
@@ -48,5 +49,5 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         ).checkpoint()
         labels = new.select("node", "label")
         if new.where("changed").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
