@@ -1,6 +1,6 @@
 """The end-to-end run: land raw tables in bronze, build silver from bronze, gold from silver.
 
-Each stage reads what the previous stage stored, so the stored tables are the contract
+Each stage reads what the previous stage stored, so the stored tables are the interface
 between stages. Stages run in order and a failure stops the run at that stage. A run has an
 id; restarting with the same id resumes it: tables the run already committed are kept and
 everything else is stored again. Because readers only see committed versions (see
