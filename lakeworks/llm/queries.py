@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import bpe, pii, quality, repeats, secret_scan, topk, toxicity
+from lakeworks.llm import bpe, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
 from lakeworks.session import configure, fresh_dir
 
 
@@ -87,3 +87,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six of seven folds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = ngrams.score(docs, fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.link(_table(spark, folder, "documents").select("doc_id", "text"))
