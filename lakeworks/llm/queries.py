@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import bpe, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
+from lakeworks.llm import bpe, leaks, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
 from lakeworks.session import configure, fresh_dir
 
 
@@ -37,9 +37,15 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
-    """Every document with its personal data replaced; without a key, values stay linked within this run only."""
-    return pii.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key or secrets.token_bytes(32))
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in ``spark.lakeworks.pseudonymKey``; without it a new one, which links values within one run only."""
+    held = spark.conf.get("spark.lakeworks.pseudonymKey", None)
+    return held.encode() if held else secrets.token_bytes(32)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return pii.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), pseudonym_key(spark))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +105,10 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.link(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for every document and benchmark item that it contains."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = leaks.find_leaks(docs, _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
