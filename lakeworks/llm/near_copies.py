@@ -211,6 +211,9 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     if more.limit(1).count():
         groups = components(members, edges(links.unionByName(more)))
     found = named.join(groups.select(F.col("node").alias("id"), "component"), "id").select("node", "component")
-    return held.select("id", "size", "node").join(found, "node", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    # Only documents that may link have a node; the others need no join, and would all share a missing key.
+    rest = held.where("node is null").select("id", "size", F.col("id").alias("component"))
+    grouped = held.where("node is not null").select("id", "size", "node").join(found, "node").select("id", "size", "component")
+    return grouped.unionByName(rest).select(
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
