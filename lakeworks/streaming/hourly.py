@@ -1,8 +1,8 @@
 """Continuous hourly traffic counts per area with an allowance for late readings.
 
-State is one progress row per micro-batch: the largest event time and ``row_seq`` seen.
-Readings arrive in ascending ``row_seq``, so a ``row_seq`` at or below the largest one seen
-is a repeat and is dropped. A reading whose event time is more than the allowance behind
+State is the largest event time of each micro-batch and the ``row_seq`` values it handled. A
+reading whose ``row_seq`` an earlier batch handled is a repeat and is dropped; only the part of
+that table within the batch's own range of values is read. A reading whose event time is more than the allowance behind
 the largest event time of earlier batches is late: it is set aside in its own table and
 not counted. Like a Spark watermark, the cut-off only moves between batches, so every
 reading that is on time by the latest event time of the rows before it is counted.
@@ -27,7 +27,8 @@ PARTIALS = StructType([
     StructField("readings", LongType()),
     StructField("total_vehicles", LongType()),
 ])
-PROGRESS = StructType([StructField("max_event_time", TimestampNTZType()), StructField("max_row_seq", LongType())])
+PROGRESS = StructType([StructField("max_event_time", TimestampNTZType())])
+HANDLED = StructType([StructField("row_seq", LongType())])
 LATE = StructType([
     StructField("row_seq", LongType()),
     StructField("event_time", TimestampNTZType()),
@@ -43,17 +44,20 @@ class StreamHourlyTraffic:
         self.allowance_hours = allowance_hours
         self.partials = BatchTable(spark, f"{root}/partials", PARTIALS)
         self.progress = BatchTable(spark, f"{root}/progress", PROGRESS)
+        self.handled = BatchTable(spark, f"{root}/handled", HANDLED)
         self.late = BatchTable(spark, f"{root}/late", LATE)
 
     def handle(self, raw: DataFrame, batch_id: int) -> None:
-        seen = self.progress.read(before=batch_id).agg(
-            F.max("max_event_time").alias("t"), F.max("max_row_seq").alias("s")
-        ).first()
+        seen = self.progress.read(before=batch_id).agg(F.max("max_event_time").alias("t")).first()
+        low, high = raw.agg(F.min("row_seq"), F.max("row_seq")).first()
         area = F.coalesce(title_case(strip_text(F.col("area"))), F.lit("Unknown"))
         rows = raw.select("row_seq", parse_timestamp(F.col("date_time")).alias("event_time"), area.alias("area"), "vehicle_count")
-        if seen.s is not None:
-            rows = rows.where(F.col("row_seq") > F.lit(seen.s))
-        rows = rows.dropDuplicates(["row_seq"]).where(F.col("event_time").isNotNull())
+        if low is not None:
+            handled = self.handled.read(before=batch_id).where(F.col("row_seq").between(low, high))
+            rows = rows.join(handled, "row_seq", "left_anti")
+        rows = rows.dropDuplicates(["row_seq"])
+        self.handled.write(rows.sort("row_seq"), batch_id)
+        rows = rows.where(F.col("event_time").isNotNull())
         if seen.t is not None:
             # Passed as text so the zone-less time keeps its wall-clock value.
             latest = F.lit(seen.t.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -69,7 +73,7 @@ class StreamHourlyTraffic:
             ),
             batch_id,
         )
-        self.progress.write(rows.agg(F.max("event_time").alias("max_event_time"), F.max("row_seq").alias("max_row_seq")), batch_id)
+        self.progress.write(rows.agg(F.max("event_time").alias("max_event_time")), batch_id)
 
     def result(self) -> DataFrame:
         return self.partials.read().groupBy("hour", "area").agg(
