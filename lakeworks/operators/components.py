@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pointer jumping needs about log2 of the longest chain in rounds; far more means a fault.
-MAX_ROUNDS = 1000
-
 
 def star_edges(nodes: DataFrame, key: Sequence[Column] | Sequence[str], where: Column | None = None) -> DataFrame:
     """``(src, dst)`` linking each node to the lowest node sharing its key."""
@@ -31,12 +28,12 @@ def star_edges(nodes: DataFrame, key: Sequence[Column] | Sequence[str], where: C
     return joined.where(F.col("src") != F.col("dst"))
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the lowest node reachable from each node."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         via_edges = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("nl").alias("edge_label"))
@@ -50,4 +47,3 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         labels = new.select("node", "label")
         if new.where("changed").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

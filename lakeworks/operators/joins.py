@@ -15,29 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of copies generated by one output row of the chunked repeat.
-REPEAT_CHUNK = 4096
+# Copies generated at once by one piece of a repeated row.
+PIECE = 4096
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Emit each row ``max(1, count)`` times; ``count_col`` is dropped.
 
-    Rows needing at most ``chunk`` copies expand where they are. Only the rare rows needing
-    more are split into chunks of ``chunk`` copies and hashed over partitions before they
-    expand, so a row that must be repeated millions of times is expanded by many tasks and
-    the common case costs no shuffle.
+    Every row is cut into pieces of a bounded number of copies. The pieces are rebalanced over
+    the tasks before they expand, so a row repeated millions of times is expanded by many tasks.
     """
     columns = [c for c in df.columns if c != count_col]
     n = F.greatest(F.coalesce(F.col(count_col), F.lit(0)), F.lit(1)).cast("long")
-    counted = df.withColumn("_n", n)
-    light = counted.where(F.col("_n") <= chunk)
-    heavy = counted.where(F.col("_n") > chunk)
-    light_out = light.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    pieces = heavy.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / chunk))))
-    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * chunk).cast("int")
-    spread = pieces.repartition(F.col("_piece"), *[F.col(c) for c in columns])
-    heavy_out = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return light_out.select(*columns).unionByName(heavy_out.select(*columns))
+    pieces = df.withColumn("_n", n).withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / PIECE))))
+    size = F.least(F.lit(PIECE).cast("long"), F.col("_n") - F.col("_piece") * PIECE).cast("int")
+    return pieces.hint("rebalance").withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(*columns)
 
 
 def repeat_per_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,6 +37,8 @@ def accident_count_model(traffic: DataFrame) -> DataFrame:
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(data)
     glm = GeneralizedLinearRegression(family="poisson", link="log", maxIter=100, tol=1e-12, regParam=0.0)
     model = glm.fit(assembled)
+    if model.summary.numIterations >= glm.getMaxIter():
+        raise RuntimeError("the accident model did not converge")
     coefs = [("intercept", float(model.intercept))] + [(n, float(c)) for n, c in zip(names, model.coefficients)]
     return traffic.sparkSession.createDataFrame(coefs, "feature string, coefficient double")
 

@@ -3,13 +3,15 @@
 Writing keeps text byte for byte: surrounding spaces and tabs are not trimmed (Spark trims
 them by default when writing), quotes are doubled as RFC 4180 asks, a NULL is an empty field
 and an empty text is ``""``. Reading with a declared schema then gives the same rows back:
-an unquoted empty field reads as NULL and a quoted one as an empty text.
+an unquoted empty field reads as NULL and a quoted one as an empty text. A text that begins with a
+backslash gets one more in the file, so that no text can equal the reader's token for NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _COMMON = {
     "header": "true",
@@ -27,12 +29,23 @@ READ_OPTIONS = {**_COMMON, "nullValue": "\\N", "emptyValue": "", "multiLine": "t
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Store ``df`` as a folder of headered CSV part files at a new ``path``."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    guarded = {
+        f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`"))
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    plain = {
+        f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.substring(f"`{f.name}`", 2, 2**31 - 1)).otherwise(F.col(f"`{f.name}`"))
+        for f in schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(plain)
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ given up to sampling error.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,15 +71,22 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def written(ts: Column, layout: str) -> Column:
+    """A zone-less time in the given layout, from its own fields, so that no session time zone matters."""
+    text, places = ts.cast("string"), {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+    parts = [p for p in re.split(r"(yyyy|MM|dd|HH|mm|ss)", layout.replace("'", "")) if p]
+    return F.concat(*(F.substring(text, *places[p]) if p in places else F.lit(p) for p in parts))
+
+
 def _ts_text(ts: Column, u: Column, formats: list[tuple[float, str]], junk: list[tuple[float, str]]) -> Column:
-    canonical = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    faults = [(rate, F.date_format(ts, fmt)) for rate, fmt in formats] + [(rate, F.lit(tok)) for rate, tok in junk]
+    canonical = written(ts, "yyyy-MM-dd HH:mm:ss")
+    faults = [(rate, written(ts, fmt)) for rate, fmt in formats] + [(rate, F.lit(tok)) for rate, tok in junk]
     return with_faults(canonical, u, faults)
 
 
 # Weather generator parameters: value ranges, label weights and fault rates.
 WEATHER_START = "2022-01-01 00:00:00"
-WEATHER_DAYS = 1094
+WEATHER_DAYS = 1095
 WEATHER_ID_BASE = 5001
 TEMPERATURE_BY_SEASON = {"Winter": (-5, 15), "Spring": (5, 20), "Summer": (15, 35), "Autumn": (0, 25)}
 WEATHER_CONDITIONS = [("Clear", 0.40), ("Rain", 0.20), ("Fog", 0.15), ("Storm", 0.05), ("Snow", 0.20)]
