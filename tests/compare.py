@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -20,25 +20,24 @@ def duckdb_rows(folder: str, sql: str, tables: tuple[str, ...] = TABLES) -> tupl
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if hasattr(v, "is_finite"):  # Decimal
-        return round(float(v), digits)
-    return v
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """A row's exact values as a sortable key, and its measured ones as doubles."""
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float | Decimal))
+    return exact, tuple(float(v) for v in row if isinstance(v, float | Decimal))
 
 
-def same_rows(df: DataFrame, folder: str, sql: str, digits: int = 6) -> tuple[bool, str]:
-    """Order-insensitive equality of columns and rows (doubles compared to ``digits`` places)."""
+def same_rows(df: DataFrame, folder: str, sql: str) -> tuple[bool, str]:
+    """Order-insensitive equality of columns and rows; doubles may differ by rounding only."""
     cols, expected = duckdb_rows(folder, sql)
-    got = [tuple(r) for r in df.collect()]
     if list(df.columns) != cols:
         return False, f"columns differ: {df.columns} vs {cols}"
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    if a == b:
-        return True, f"{len(got)} rows equal"
-    extra, missing = a - b, b - a
-    return False, f"{len(got)} vs {len(expected)} rows; only spark {list(extra.items())[:3]}; only duckdb {list(missing.items())[:3]}"
+    got, want = sorted(map(_split, df.collect())), sorted(map(_split, expected))
+    if len(got) != len(want):
+        return False, f"{len(got)} vs {len(want)} rows"
+    for a, b in zip(got, want, strict=True):
+        close = len(a[1]) == len(b[1]) and all(
+            math.isclose(x, y, rel_tol=1e-7, abs_tol=2e-6) or x != x and y != y for x, y in zip(a[1], b[1], strict=True)
+        )
+        if a[0] != b[0] or not close:
+            return False, f"spark {a} vs duckdb {b}"
+    return True, f"{len(got)} rows equal"
