@@ -29,6 +29,7 @@ BEGINNINGS = (4, 6, 8)  # bytes of a word's beginning
 SECOND_PERSON = "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tuyo usted ustedes"
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
+TREE_PARTS = 4  # partitions of the sample's features, under 2 MB in all, which every tree level reads again
 NEAR = 5  # words between a second-person word and a toxic one, at most
 
 
@@ -113,23 +114,29 @@ def learn_lexicon(held: DataFrame, entries: int = TERMS) -> dict[int, np.ndarray
         for batch in batches:
             for at, end, data, offsets in tx.slices(batch.column("text")):
                 hashes, owner, _ = terms(data, offsets)
-                pairs = np.unique(np.stack([np.tile(owner, len(hashes)).astype(np.uint64), hashes.ravel()]), axis=1)
-                own = pairs[0].astype(np.int64)
+                own, term = np.tile(owner, len(hashes)), hashes.ravel()
+                order = np.lexsort((term, own))
+                own, term = own[order], term[order]
+                first = np.append(True, (own[1:] != own[:-1]) | (term[1:] != term[:-1]))[: len(own)]
+                own, term = own[first], term[first]
                 labels = [batch.column(c).slice(at, end - at).to_numpy()[own] for c in ("half", "toxic")]
-                columns = [pa.array(pairs[1].view(np.int64)), *map(pa.array, labels)]
+                columns = [pa.array(term.view(np.int64)), *map(pa.array, labels)]
                 yield pa.RecordBatch.from_arrays(columns, names=["term", "half", "toxic"])
 
     sizes = {(r.half, r.toxic): r.n for r in held.groupBy("half", "toxic").agg(F.count("*").alias("n")).collect()}
     seen = held.select("text", "half", "toxic").mapInArrow(run, "term long, half int, toxic int").where("term != 0")
     count = lambda half, toxic: F.count_if((F.col("half") == half) & (F.col("toxic") == toxic))
     counts = seen.groupBy("term").agg(*(count(h, t).alias(f"n{h}{t}") for h in (0, 1) for t in (0, 1)))
+    sides = {0: ("n01", "n00"), 1: ("n11", "n10"), 2: ("(n01 + n11)", "(n00 + n10)")}
+    clear = {half: f"{bad} >= 3 and {bad} >= 4 * {good}" for half, (bad, good) in sides.items()}
+    counts = counts.where(" or ".join(f"({c})" for c in clear.values())).checkpoint()
     out = {}
-    for half, (bad, good) in {0: ("n01", "n00"), 1: ("n11", "n10"), 2: ("n01 + n11", "n00 + n10")}.items():
+    for half, (bad, good) in sides.items():
         halves = (0, 1) if half == 2 else (half,)
         odds = (sum(sizes.get((h, 0), 0) for h in halves) + 1) / (sum(sizes.get((h, 1), 0) for h in halves) + 1)
-        gain = F.expr(f"({bad}) * ln((({bad}) + 0.1) / (({good}) + 0.1) * {odds})")
-        clear = counts.where(F.expr(f"({bad}) >= 3 and ({bad}) >= 4 * ({good})")).select("term", gain.alias("gain"))
-        found = clear.where("gain > 8").orderBy(F.desc("gain"), "term").limit(entries).collect()
+        gain = F.expr(f"{bad} * ln(({bad} + 0.1) / ({good} + 0.1) * {odds})")
+        found = counts.where(clear[half]).select("term", gain.alias("gain")).where("gain > 8")
+        found = found.orderBy(F.desc("gain"), "term").limit(entries).collect()
         out[half] = np.sort(np.array([r.term for r in found], np.int64).view(np.uint64))
     return out
 
@@ -183,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column, key: str = "doc_i
     # Each half is described by the lexicon of the other.
     rows = with_features(held.withColumn("other", 1 - F.col("half")), lexicons, "other").select(
         array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"), "apart"
-    ).checkpoint()
+    ).repartition(TREE_PARTS).checkpoint()
     fitted = rows.where(~F.col("apart"))
     if fitted.select("label").distinct().count() < 2:
         return ToxicityModel(lexicons, None, None, float(rate[0]))
@@ -198,13 +205,16 @@ def _raw(scored: DataFrame) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Columns of ``docs`` other than ``text``, with ``toxicity`` from 0 to 1; missing texts count as empty."""
+    """Columns of ``docs`` other than ``text`` and ``toxicity``, with ``toxicity`` from 0 to 1; missing texts count as empty."""
+    kept = [c for c in docs.columns if c not in ("text", "toxicity")]
     if model.trees is None:
-        return docs.drop("text").withColumn("toxicity", F.lit(model.rate))
-    rows = with_features(docs, model.lexicons).drop("text").withColumn("features", array_to_vector("features"))
-    scored = _raw(model.trees.transform(rows)).drop("rawPrediction", "probability", "prediction", "features")
+        return docs.select(*kept, F.lit(model.rate).alias("toxicity"))
+    # The other columns travel as one, so that none clashes with those the models add.
+    packed = docs.select(F.struct(*kept).alias("row"), "text")
+    rows = with_features(packed, model.lexicons).select("row", array_to_vector("features").alias("features"))
+    scored = _raw(model.trees.transform(rows)).select("row", "raw")
     if model.curve is None:
-        return scored.withColumnRenamed("raw", "toxicity")
+        return scored.select("row.*", F.col("raw").alias("toxicity"))
     # A trace of the trees' own output keeps the order of texts that share a step of the curve.
     blend = 0.98 * F.col("prediction") + 0.02 * F.col("raw")
-    return model.curve.transform(scored).withColumn("toxicity", blend).drop("prediction", "raw")
+    return model.curve.transform(scored).select("row.*", blend.alias("toxicity"))
