@@ -208,8 +208,8 @@ def _per_feed(fn) -> DataFrame:
 
 
 def cleaning_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows removed before the column rules, with the first reason for each."""
-    return _per_feed(lambda t, r: audits.cleaning_quarantine(_raw(spark, folder, t), r, t))
+    """Raw rows removed before the column rules, with the first reason for each, stored as a table."""
+    return _stored(_per_feed(lambda t, r: audits.cleaning_quarantine(_raw(spark, folder, t), r, t)), "quarantine")
 
 
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +281,16 @@ def daily_weather_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_weather_by_condition(clean_weather(spark, folder))
 
 
+def hourly_weather_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather figures per city and condition."""
+    return analytics.hourly_weather_by_condition(clean_weather(spark, folder))
+
+
+def traffic_with_latest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean traffic reading with the latest weather known at its time."""
+    return analytics.traffic_with_latest_weather(clean_traffic(spark, folder), clean_weather(spark, folder))
+
+
 def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly climate figures."""
     return analytics.monthly_climate(clean_weather(spark, folder))
@@ -420,49 +430,54 @@ def layer_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- landed CSV objects ----------------------------------------------------------------------
 
+def _landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    root = session.fresh_dir(spark, "landed")
+    return landed.store(_raw(spark, folder, "bronze_csv_lines"), table, root)
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored as a Parquet table in a new folder, and read from there."""
+    path = session.fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bronze_csv_ingest_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed traffic CSV lines parsed into typed raw rows."""
-    return landed.ingest(_raw(spark, folder, "bronze_csv_lines"), "raw_traffic")
+    """Landed traffic CSV lines stored as typed bronze rows, bad lines in quarantine; the bronze rows."""
+    return landed.good_rows(_landed(spark, folder, "raw_traffic"), "raw_traffic")
 
 
 def bronze_csv_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed weather CSV lines parsed into typed raw rows."""
-    return landed.ingest(_raw(spark, folder, "bronze_csv_lines"), "raw_weather")
+    """Landed weather CSV lines stored as typed bronze rows, bad lines in quarantine; the bronze rows."""
+    return landed.good_rows(_landed(spark, folder, "raw_weather"), "raw_weather")
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed CSV line that cannot become a typed row, with the reason."""
-    return landed.quarantine(_raw(spark, folder, "bronze_csv_lines"))
-
-
-LANDED_ORDER = ("arrival_seq",)
+    return _per_feed(lambda table, _: landed.bad_lines(_landed(spark, folder, table)))
 
 
 def _clean_landed(spark: SparkSession, folder: str, table: str, rules: CleaningRules) -> DataFrame:
-    session.shared_dir(spark)
-    # The typed rows are the bronze table; checkpointing them into the shared folder keeps
-    # the parse out of the cleaning plan, which reads them twice (statistics and output).
-    rows = landed.ingest_with_arrival(_raw(spark, folder, "bronze_csv_lines"), table).checkpoint()
-    keyed = rows.drop("object_key", "line_no")
-    cleaned = clean(keyed, rules, LANDED_ORDER)
-    lines = rows.select("arrival_seq", "object_key", "line_no")
-    out = cleaned.join(lines, "arrival_seq")
-    return out.select("object_key", "line_no", *[c for c in cleaned.columns if c != "arrival_seq"])
+    rows = landed.good_rows(_landed(spark, folder, table), table, landed.arrival()).drop("object_key", "line_no")
+    cleaned = clean(rows, rules, ("arrival",))
+    columns = [c for c in cleaned.columns if c != "arrival"]
+    return _stored(cleaned.select("arrival.object_key", "arrival.line_no", *columns), f"silver-{table}")
 
 
 def clean_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver traffic built from landed CSV objects, first arrivals kept."""
+    """Silver traffic built from landed CSV objects, first arrivals kept, and stored."""
     return _clean_landed(spark, folder, "raw_traffic", TRAFFIC_RULES)
 
 
 def clean_landed_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver weather built from landed CSV objects, first arrivals kept."""
+    """Silver weather built from landed CSV objects, first arrivals kept, and stored."""
     return _clean_landed(spark, folder, "raw_weather", WEATHER_RULES)
 
 
 def landed_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily traffic-weather analysis from landed CSV objects."""
-    return gold.combined_analysis(clean_landed_traffic(spark, folder), clean_landed_weather(spark, folder))
+    """The daily traffic-weather analysis from landed CSV objects, stored."""
+    daily = gold.combined_analysis(clean_landed_traffic(spark, folder), clean_landed_weather(spark, folder))
+    return _stored(daily, "gold-combined")
 
 
 # --- estimates, models and clusters over the raw traffic feed --------------------------------

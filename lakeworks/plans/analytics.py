@@ -6,7 +6,7 @@ query pairs individual traffic and weather readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.labels import derive_season
@@ -40,6 +40,45 @@ def daily_weather_by_condition(weather: DataFrame) -> DataFrame:
     )
 
 
+def hourly_weather_by_condition(weather: DataFrame) -> DataFrame:
+    """Hourly figures per city and weather condition; the mean is not rounded."""
+    return weather.groupBy("city", hour_start(F.col("date_time")).alias("hour"), "weather_condition").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temperature_c").alias("avg_temperature"),
+        F.sum("rain_mm").alias("total_rain"),
+    )
+
+
+def traffic_with_latest_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each traffic reading with the latest weather reading of its city at or before its time.
+
+    Both feeds are first reduced to one row per instant, so that an hour holds few rows however many
+    readings it has. The latest weather is then carried forward within each hour, and from hour to
+    hour over one row per hour.
+    """
+    seen = F.struct(
+        F.col("row_seq").alias("weather_row_seq"), F.col("date_time").alias("weather_time"),
+        "weather_condition", "temperature_c", "rain_mm", "wind_speed_kmh",
+    )
+    known = weather.groupBy("city", "date_time").agg(F.max_by(seen, "row_seq").alias("latest"))
+    asked = traffic.select("city", "date_time", F.lit(None).cast(known.schema["latest"].dataType).alias("latest"))
+    instants = known.unionByName(asked.distinct()).withColumn("hour", hour_start(F.col("date_time")))
+    # At an instant with weather and traffic, the frame takes in both rows.
+    so_far = Window.partitionBy("city", "hour").orderBy("date_time").rangeBetween(Window.unboundedPreceding, 0)
+    within = instants.withColumn("latest", F.last("latest", ignorenulls=True).over(so_far)).distinct()
+    earlier = Window.partitionBy("city").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("city", "hour").agg(F.max_by("latest", F.when(F.col("latest").isNotNull(), F.col("date_time"))).alias("closing"))
+    hours = hours.select("city", "hour", F.last("closing", ignorenulls=True).over(earlier).alias("before"))
+    found = within.join(hours, ["city", "hour"]).select("city", "date_time", F.coalesce("latest", "before").alias("latest"))
+    age = F.expr("CAST(CAST(date_time - latest.weather_time AS INTERVAL SECOND) AS BIGINT)")
+    return traffic.join(found, ["city", "date_time"]).select(
+        "row_seq", "date_time", "area", "vehicle_count", "avg_speed_kmh", "accident_count", "congestion_level", "road_condition",
+        "latest.weather_row_seq", "latest.weather_time", age.alias("weather_age_s"),
+        F.coalesce("latest.weather_condition", F.lit(UNKNOWN)).alias("weather_condition"),
+        "latest.temperature_c", "latest.rain_mm", "latest.wind_speed_kmh",
+    )
+
+
 def monthly_climate(weather: DataFrame) -> DataFrame:
     """One row per calendar month present, with its season."""
     month = month_start(F.col("date_time"))

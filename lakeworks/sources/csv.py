@@ -27,14 +27,14 @@ WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "nullValue": "\\N", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as a folder of headered CSV part files at a new ``path``."""
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Store ``df`` as a folder of headered CSV part files at a new ``path``; ``options`` go to the writer."""
     guarded = {
         f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`"))
         for f in df.schema.fields
         if isinstance(f.dataType, StringType)
     }
-    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -26,3 +26,13 @@ class Files:
         if not fs.exists(p):
             return []
         return sorted((s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p))
+
+    def qualified(self, path: str) -> str:
+        """The full address of a path, with its file system."""
+        p, fs = self._fs(path)
+        return str(fs.makeQualified(p).toString())
+
+    def mark(self, path: str) -> None:
+        """Create an empty file."""
+        p, fs = self._fs(path)
+        fs.create(p, True).close()

@@ -1,7 +1,7 @@
 """Layered table storage: ``<root>/<layer>/<table>``, each table a headered CSV folder.
 
 Every store of a table writes a new version folder ``<root>/<layer>/<table>/v=<version>``;
-Spark marks a version complete with ``_SUCCESS`` only when its job commits. Readers use the
+a version is complete once the marker ``_SUCCESS`` follows its last row. Readers use the
 newest complete version, so a table being rewritten, or left half-written by a stopped run,
 is never seen as complete, and a rerun replaces a table by committing a newer version.
 Nothing is deleted: earlier versions stay until an operator removes them.
@@ -55,10 +55,21 @@ class Lake:
 
     def store(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
         """Write ``df`` as a new version of ``layer/table``; returns the version name."""
+        version = self.write(layer, table, df, run_id)
+        self.commit(layer, table, version)
+        return version
+
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
+        """Write the rows of a new version, which readers do not see before :meth:`commit`."""
         version = new_version(run_id)
-        write_csv(df, f"{self.table_path(layer, table)}/v={version}")
+        path = f"{self.table_path(layer, table)}/v={version}"
+        write_csv(df, path, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
         return version
 
+    def commit(self, layer: str, table: str, version: str) -> None:
+        """Mark a written version complete."""
+        self.files.mark(f"{self.table_path(layer, table)}/v={version}/{SUCCESS}")
+
     def read(self, layer: str, table: str, schema: StructType) -> DataFrame:
         path = self.current(layer, table)
         if path is None:
@@ -76,12 +87,33 @@ class Lake:
 
     def row_count_frame(self, layer: str, table: str) -> DataFrame:
         """``(layer, table_name, row_count)`` of one stored table, headers excluded."""
-        path = self.current(layer, table)
-        counted = self.spark.read.options(header="true", multiLine="true", quote='"', escape='"').csv(path)
-        return counted.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        return self._counted(self.current(layer, table)).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"
         )
 
+    def _counted(self, path: str) -> DataFrame:
+        stored = self.spark.read.options(header="true", multiLine="true", quote='"', escape='"').csv(path)
+        return stored.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+
+    def version_listing(self) -> DataFrame:
+        """Every stored version of every table: its number in order of writing, rows, and whether it is complete.
+
+        ``current`` marks the version that readers get.
+        """
+        names = "layer string, table_name string, version int, row_count long, committed boolean, current boolean"
+        out = self.spark.createDataFrame([], names)
+        for layer in LAYERS:
+            for table, _ in self.files.children(f"{self.root}/{layer}"):
+                base = self.table_path(layer, table)
+                complete = self.versions(layer, table)
+                stored = [n[2:] for n, is_dir in self.files.children(base) if is_dir and n.startswith("v=")]
+                for number, version in enumerate(stored, 1):
+                    found = [layer, table, number, version in complete, version in complete[-1:]]
+                    layer_, table_, number_, committed, current = map(F.lit, found)
+                    counted = self._counted(f"{base}/v={version}")
+                    out = out.union(counted.select(layer_, table_, number_, "row_count", committed, current))
+        return out
+
     def inventory(self) -> DataFrame:
         """One row per stored table with its row count; an empty layer gives no row."""
         frames = [self.row_count_frame(layer, table) for layer, table in self.tables()]
