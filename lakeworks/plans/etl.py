@@ -78,10 +78,15 @@ def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame]:
 def store_silver(
     lake: Lake, run_id: str, weather: DataFrame, traffic: DataFrame, interrupt: Interrupt | None = None
 ) -> None:
-    cw, ct = silver.clean_weather(weather), silver.clean_traffic(traffic)
-    _store_once(lake, "silver", "clean_traffic", lambda: ct, run_id, interrupt)
-    _store_once(lake, "silver", "clean_weather", lambda: cw, run_id, interrupt)
-    _store_once(lake, "silver", "merged_data", lambda: silver.merged_data(cw, ct), run_id, interrupt)
+    """Clean each feed once; the merged table is built from the two stored ones."""
+    _store_once(lake, "silver", "clean_traffic", lambda: silver.clean_traffic(traffic), run_id, interrupt)
+    _store_once(lake, "silver", "clean_weather", lambda: silver.clean_weather(weather), run_id, interrupt)
+
+    def merged() -> DataFrame:
+        stored_traffic, stored_weather = read_silver(lake)
+        return silver.merged_data(stored_weather, stored_traffic)
+
+    _store_once(lake, "silver", "merged_data", merged, run_id, interrupt)
 
 
 def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
