@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lakeworks import session
 from lakeworks.functions.timestamps import matched_format, parse_timestamp
 from lakeworks.operators import components, profiling, sketches
-from lakeworks.operators.cleaning import ROW_ORDER, clean, clean_prefix, coerced, prepare
+from lakeworks.operators.cleaning import ROW_ORDER, clean_prefix, coerced, prepare
 from lakeworks.operators.dedup import keep_first
 from lakeworks.operators.stats import approx_medians, exact_medians, modes
-from lakeworks.plans import analytics, audits, etl, gold, models, silver
+from lakeworks.plans import analytics, audits, etl, gold, landed_lake, models, silver
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
 from lakeworks.sources import csv, landed, synthetic, text
 from lakeworks.sources.lake import Lake, new_version
@@ -58,9 +58,21 @@ def traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
     return gold.traffic_summary(clean_traffic(spark, folder))
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored as a Parquet table in a new folder, and read from there."""
+    path = session.fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _stored_silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Clean traffic and weather, each cleaned once for plans that read them several times."""
+    return _stored(clean_traffic(spark, folder), "clean-traffic"), _stored(clean_weather(spark, folder), "clean-weather")
+
+
 def combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Daily traffic per area and weather condition, over same-hour traffic-weather pairs."""
-    return gold.combined_analysis(clean_traffic(spark, folder), clean_weather(spark, folder))
+    return gold.combined_analysis(*_stored_silver(spark, folder))
 
 
 # --- single operators on the raw feeds -------------------------------------------------------
@@ -348,7 +360,7 @@ def approx_distinct_daily_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The daily analysis with estimated distinct reading counts."""
-    return gold.combined_analysis(clean_traffic(spark, folder), clean_weather(spark, folder), approximate=True)
+    return gold.combined_analysis(*_stored_silver(spark, folder), approximate=True)
 
 
 # --- storage: CSV tables, layers and the end-to-end run ---------------------------------------
@@ -435,13 +447,6 @@ def _landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return landed.store(_raw(spark, folder, "bronze_csv_lines"), table, root)
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored as a Parquet table in a new folder, and read from there."""
-    path = session.fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bronze_csv_ingest_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Landed traffic CSV lines stored as typed bronze rows, bad lines in quarantine; the bronze rows."""
     return landed.good_rows(_landed(spark, folder, "raw_traffic"), "raw_traffic")
@@ -457,21 +462,18 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _per_feed(lambda table, _: landed.bad_lines(_landed(spark, folder, table)))
 
 
-def _clean_landed(spark: SparkSession, folder: str, table: str, rules: CleaningRules) -> DataFrame:
-    rows = landed.good_rows(_landed(spark, folder, table), table, landed.arrival()).drop("object_key", "line_no")
-    cleaned = clean(rows, rules, ("arrival",))
-    columns = [c for c in cleaned.columns if c != "arrival"]
-    return _stored(cleaned.select("arrival.object_key", "arrival.line_no", *columns), f"silver-{table}")
+def _clean_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _stored(landed_lake.clean_landed(_landed(spark, folder, table), table), f"silver-{table}")
 
 
 def clean_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Silver traffic built from landed CSV objects, first arrivals kept, and stored."""
-    return _clean_landed(spark, folder, "raw_traffic", TRAFFIC_RULES)
+    return _clean_landed(spark, folder, "raw_traffic")
 
 
 def clean_landed_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Silver weather built from landed CSV objects, first arrivals kept, and stored."""
-    return _clean_landed(spark, folder, "raw_weather", WEATHER_RULES)
+    return _clean_landed(spark, folder, "raw_weather")
 
 
 def landed_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,6 +482,15 @@ def landed_combined_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(daily, "gold-combined")
 
 
+def recover_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines whose only fault is a hand-keyed number, repaired and moved to bronze; the repairs."""
+    lines = _raw(spark, folder, "bronze_csv_lines")
+    lake = landed_lake.LandedLake(spark, session.fresh_dir(spark, "landed-lake"))
+    lake.ingest(lines)
+    lake.recover(lines)
+    return lake.repairs()
+
+
 # --- estimates, models and clusters over the raw traffic feed --------------------------------
 
 def approx_top_traffic_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,14 +539,8 @@ def reading_clusters(spark: SparkSession, folder: str) -> DataFrame:
     session.shared_dir(spark)
     raw = _raw(spark, folder, "raw_traffic")
     payload = [c for c in raw.columns if c not in ("row_seq", "traffic_id")]
-    nodes = raw.dropDuplicates(["row_seq"]).withColumnRenamed("row_seq", "node").checkpoint()
-    by_id = components.star_edges(nodes, ["traffic_id"], F.col("traffic_id").isNotNull())
-    by_payload = components.star_edges(nodes, payload)
-    labels = components.components(nodes, by_id.unionByName(by_payload))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
-        F.col("node").alias("row_seq"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
-    )
+    found = components.clusters(raw, "row_seq", "traffic_id", payload)
+    return found.select(F.col("node").alias("row_seq"), "cluster_id", "cluster_size")
 
 
 # --- seeded generators of dirty feeds ---------------------------------------------------------

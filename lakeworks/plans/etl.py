@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 BRONZE_TABLES = ("raw_weather", "raw_traffic")
 SILVER_TABLES = ("clean_traffic", "clean_weather", "merged_data")
 GOLD_TABLES = ("weather_summary", "traffic_summary", "combined_analysis")
-STAGES = ("bronze", "silver", "gold")
 
 
 class RunStopped(RuntimeError):
@@ -48,8 +47,8 @@ class RunReport:
 Interrupt = Callable[[str, str, DataFrame], DataFrame]
 
 
-def _store_once(
-    lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None
+def store_once(
+    lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None = None
 ) -> None:
     """Store a table for this run unless the run already committed it."""
     done = [v for v in lake.versions(layer, table) if f"-{run_id}-" in v]
@@ -65,8 +64,8 @@ def _store_once(
 def store_bronze(
     lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str, interrupt: Interrupt | None = None
 ) -> None:
-    _store_once(lake, "bronze", "raw_weather", lambda: raw_weather, run_id, interrupt)
-    _store_once(lake, "bronze", "raw_traffic", lambda: raw_traffic, run_id, interrupt)
+    store_once(lake, "bronze", "raw_weather", lambda: raw_weather, run_id, interrupt)
+    store_once(lake, "bronze", "raw_traffic", lambda: raw_traffic, run_id, interrupt)
 
 
 def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -79,14 +78,14 @@ def store_silver(
     lake: Lake, run_id: str, weather: DataFrame, traffic: DataFrame, interrupt: Interrupt | None = None
 ) -> None:
     """Clean each feed once; the merged table is built from the two stored ones."""
-    _store_once(lake, "silver", "clean_traffic", lambda: silver.clean_traffic(traffic), run_id, interrupt)
-    _store_once(lake, "silver", "clean_weather", lambda: silver.clean_weather(weather), run_id, interrupt)
+    store_once(lake, "silver", "clean_traffic", lambda: silver.clean_traffic(traffic), run_id, interrupt)
+    store_once(lake, "silver", "clean_weather", lambda: silver.clean_weather(weather), run_id, interrupt)
 
     def merged() -> DataFrame:
         stored_traffic, stored_weather = read_silver(lake)
         return silver.merged_data(stored_weather, stored_traffic)
 
-    _store_once(lake, "silver", "merged_data", merged, run_id, interrupt)
+    store_once(lake, "silver", "merged_data", merged, run_id, interrupt)
 
 
 def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -96,10 +95,14 @@ def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 
 def store_gold(lake: Lake, run_id: str, interrupt: Interrupt | None = None) -> None:
-    ct, cw = read_silver(lake)
-    _store_once(lake, "gold", "weather_summary", lambda: gold.weather_summary(cw), run_id, interrupt)
-    _store_once(lake, "gold", "traffic_summary", lambda: gold.traffic_summary(ct), run_id, interrupt)
-    _store_once(lake, "gold", "combined_analysis", lambda: gold.combined_analysis(ct, cw), run_id, interrupt)
+    summarise(lake, run_id, *read_silver(lake), interrupt)
+
+
+def summarise(lake: Lake, run_id: str, traffic: DataFrame, weather: DataFrame, interrupt: Interrupt | None = None) -> None:
+    """Store the three gold tables over clean traffic and weather."""
+    store_once(lake, "gold", "weather_summary", lambda: gold.weather_summary(weather), run_id, interrupt)
+    store_once(lake, "gold", "traffic_summary", lambda: gold.traffic_summary(traffic), run_id, interrupt)
+    store_once(lake, "gold", "combined_analysis", lambda: gold.combined_analysis(traffic, weather), run_id, interrupt)
 
 
 def run_etl(
@@ -110,15 +113,19 @@ def run_etl(
     ``interrupt`` may replace the frame about to be stored for a (layer, table), for
     instance with :func:`failing_after_first_partition` to test restarts.
     """
-    report = RunReport(run_id)
-    steps = {
+    return run_stages(run_id, {
         "bronze": lambda: store_bronze(lake, raw_weather, raw_traffic, run_id, interrupt),
         "silver": lambda: store_silver(lake, run_id, *read_bronze(lake), interrupt),
         "gold": lambda: store_gold(lake, run_id, interrupt),
-    }
-    for stage in STAGES:
+    })
+
+
+def run_stages(run_id: str, steps: dict[str, Callable[[], None]]) -> RunReport:
+    """Run the named stages in order; stop at the first failure and report it."""
+    report = RunReport(run_id)
+    for stage, step in steps.items():
         try:
-            steps[stage]()
+            step()
         except Exception as exc:  # a failed stage ends the run; later stages must not run
             report.failed_stage, report.error = stage, f"{type(exc).__name__}: {exc}"
             log.error("stage %s failed: %s", stage, report.error)

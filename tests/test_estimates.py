@@ -146,13 +146,15 @@ def test_long_chain_is_one_cluster(spark):
         vehicles = 500 + ((i + 1) // 2)
         rows.append((i + 1, tid, "2023-01-01 00:00:00", "Camden", vehicles, 10.0, 1, "Low", "Dry", 100, "London"))
     rows.append((99, None, "2023-01-01 00:00:00", "Camden", 1, 1.0, 1, "Low", "Dry", 1, None))
-    df = spark.createDataFrame(rows, RAW_TRAFFIC).withColumnRenamed("row_seq", "node")
-    payload = [c for c in df.columns if c not in ("node", "traffic_id")]
-    edges = components.star_edges(df, ["traffic_id"], F.col("traffic_id").isNotNull()).unionByName(
-        components.star_edges(df, payload))
-    labels = {r.node: r.component for r in components.components(df, edges).collect()}
+    # Readings without an id: two alike, and one with the payload of the chain's first reading.
+    rows += [(98, *rows[-1][1:]), (100, None, *rows[0][2:])]
+    df = spark.createDataFrame(rows, RAW_TRAFFIC)
+    payload = [c for c in df.columns if c not in ("row_seq", "traffic_id")]
+    found = components.clusters(df.union(df), "row_seq", "traffic_id", payload).collect()
+    labels, sizes = {r.node: r.cluster_id for r in found}, {r.node: r.cluster_size for r in found}
+    assert len(found) == 43 and sizes[7] == 41 and sizes[99] == 2 and labels[100] == 1
     assert {labels[i] for i in range(1, 41)} == {1}
-    assert labels[99] == 99
+    assert labels[98] == labels[99] == 98
 
 
 @pytest.mark.parametrize("name,table", [("generate_weather", "raw_weather"), ("generate_traffic", "raw_traffic")])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks import jobs, schemas
 from lakeworks.plans import analytics
+from lakeworks.plans.landed_lake import LandedLake
 from lakeworks.sources import landed, text
 from lakeworks.sources.lake import Lake
 
@@ -90,3 +91,37 @@ def test_latest_weather_is_carried_over_empty_hours(spark):
                  for r in analytics.traffic_with_latest_weather(traffic, weather).collect())
     assert got == [(0, None, "Unknown", None), (1, 3, "Snow", 0), (2, 3, "Snow", 0), (3, 3, "Snow", 37 * 3600),
                    (4, 3, "Snow", 47 * 3600 + 29 * 60), (5, 4, "Clear", 60)]
+
+
+def test_refreshing_in_parts_ends_as_in_one_go(spark, lines, tmp_path):
+    more = lines.where("object_key like '%raw_traffic%'").withColumn("object_key", F.lit("bronze/raw_traffic/b.csv"))
+    parts, whole = LandedLake(spark, str(tmp_path / "parts")), LandedLake(spark, str(tmp_path / "whole"))
+    assert parts.refresh(lines).ok and parts.refresh(lines.union(more)).ok and whole.refresh(lines.union(more)).ok
+    found = {(r.layer, r.table_name): r.row_count for r in parts.inventory().collect()}
+    assert found == {(r.layer, r.table_name): r.row_count for r in whole.inventory().collect()} and len(found) == 9
+    assert found["bronze", "raw_traffic"] == 4 and found["silver", "clean_traffic"] == 2 and found["bronze", "csv_quarantine"] == 10
+    versions = parts.lake.version_listing().count()
+    assert parts.refresh(lines.union(more)).ok and parts.lake.version_listing().count() == versions
+
+
+def test_hand_keyed_numbers_are_recovered_once(spark, tmp_path):
+    # Deliberately hand-keyed numbers; the last three lines cannot be repaired.
+    keyed = [
+        'London,1,2023-05-01 10:00:00,x,"1,234"," 45.2 KM/H ",0,Low,Dry,900',
+        'London,2,2023-05-01 10:00:00,x,"-1,234,567",5,0,Low,Dry, 9',
+        'London,3,2023-05-01 10:00:00,x,"1,2345",5 km/h,0,Low,Dry,900',
+        "London,4,2023-05-01 10:00:00,x,5 km/h,5,0,Low,Dry,900",
+        "London,5,2023-05-01 10:00:00,x,5.5,5,0,Low,Dry,900",
+    ]
+    rows = [("bronze/raw_traffic/k.csv", i, datetime(2023, 5, 2), t) for i, t in enumerate([HEADER, *keyed], 1)]
+    lines = spark.createDataFrame(rows, "object_key string, line_no long, landed_at timestamp_ntz, line string")
+    lake = LandedLake(spark, str(tmp_path))
+    lake.ingest(lines)
+    for _ in range(2):
+        lake.recover(lines)
+        assert sorted(tuple(r)[1:] for r in lake.repairs().collect()) == [
+            (2, "avg_speed_kmh", " 45.2 KM/H ", 45.2), (2, "vehicle_count", "1,234", 1234.0),
+            (3, "vehicle_count", "-1,234,567", -1234567.0), (3, "visibility_m", " 9", 9.0)]
+        good = landed.good_rows(lake.parsed("raw_traffic"), "raw_traffic").collect()
+        assert sorted((r.line_no, r.vehicle_count, r.avg_speed_kmh) for r in good) == [(2, 1234, 45.2), (3, -1234567, 5.0)]
+        assert sorted(r.line_no for r in lake.quarantine().collect()) == [4, 5, 6]
