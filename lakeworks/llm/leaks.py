@@ -3,8 +3,10 @@
 Candidates come from latent semantic retrieval. Items are TF-IDF vectors over their own words,
 weighted by how many documents of the whole corpus hold each word. A randomised singular value
 decomposition, whose products Spark sums over the items, gives a small latent space. Overlapping
-windows of every document are projected into it and compared with all items by cosine. For each
-candidate the longest common subsequence of words decides: most of the item in order is a copy;
+windows of every document are projected into it and compared with all items by cosine. Since that
+tells little of items whose words most documents hold, or that are much longer than a window, places
+that hold enough of an item's rarest words are candidates too, however common these words are: no text
+can hold an item without them. For each candidate the longest common subsequence of words decides: most of the item in order is a copy;
 a good part of it is a paraphrase if the item's answer is there too.
 
 Items are taken in batches, so that what is broadcast stays small for any benchmark.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +91,17 @@ class Items:
     basis: np.ndarray
     latent: np.ndarray
     mass: np.ndarray
+    rare: RareWords
+
+
+@dataclass
+class RareWords:
+    """Each item's rarest words, by word, and how many of them any text with the item holds."""
+
+    first: np.ndarray  # of each word of the vocabulary (plus the end), in ``items``
+    items: np.ndarray
+    least: np.ndarray
+    reach: np.ndarray  # words of text that are compared with an item
 
 
 def _count_words(docs: DataFrame, text: str, vocabulary: np.ndarray) -> np.ndarray:
@@ -128,6 +142,23 @@ def _product(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, by:
     return sum(np.frombuffer(r.part).reshape(by.shape) for r in items.mapInArrow(run, "part binary").toLocalIterator())
 
 
+def _rare_words(words: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray) -> RareWords:
+    """A text with an item lacks at most a known number of its words, so of any more than that it holds the rest."""
+    held, least = [], []
+    for w in words:
+        place, times = np.unique(np.searchsorted(vocabulary, w), return_counts=True)
+        order = np.argsort(-weights[place], kind="stable")
+        total = np.cumsum(times[order])
+        lacking = int((1 - PARAPHRASE) * len(w) + 1e-9)
+        taken = int(np.searchsorted(total, lacking + max(1, len(w) // 4)))
+        held.append(place[order[: taken + 1]])
+        least.append(total[taken] - lacking)
+    place, item = np.concatenate(held), np.repeat(np.arange(len(words)), [len(h) for h in held])
+    order = np.argsort(place, kind="stable")
+    first = np.searchsorted(place[order], np.arange(len(vocabulary) + 1))
+    return RareWords(first, item[order], np.array(least), np.array([2 * len(w) + WINDOW for w in words]))
+
+
 def prepare(docs: DataFrame, items: DataFrame, text: str = "text") -> Items:
     """Learns word weights from all documents and the latent space from the items ``(item_id, text, answer)``."""
     rows = items.collect()
@@ -150,6 +181,7 @@ def prepare(docs: DataFrame, items: DataFrame, text: str = "text") -> Items:
         (weights[:, None] * basis).astype(np.float32),
         (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)).astype(np.float32),
         np.array([weights[p].sum() for p in place]),
+        _rare_words(words, vocabulary, weights),
     )
 
 
@@ -179,22 +211,50 @@ def _candidates(items: Items, place: np.ndarray, window: np.ndarray):
         yield from zip(window[begin[part[i]]].tolist(), j.tolist(), cosine.tolist(), strict=True)
 
 
+def _places(rare: RareWords, hit: np.ndarray, place: np.ndarray, first: np.ndarray):
+    """Texts, windows and items where enough of the item's rare words lie within its reach."""
+    size = np.diff(rare.first)[place]
+    rows = np.repeat(rare.first[place] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    item, at = np.divmod(np.sort(rare.items[rows] * first[-1] + np.repeat(hit, size)), max(first[-1], 1))
+    end = np.arange(len(item)) + rare.least[item] - 1
+    begin = np.flatnonzero(end < len(item))
+    end = end[begin]
+    near = (item[begin] == item[end]) & (at[end] - at[begin] < rare.reach[item[begin]])
+    begin, end = begin[near], end[near]
+    text = np.searchsorted(first, at[begin], "right") - 1
+    same = at[end] < first[text + 1]
+    text, begin, end = text[same], begin[same], end[same]
+    window = (at[(begin + end) // 2] - first[text]) // STRIDE
+    found = np.stack([text, window, item[begin]], axis=1)
+    return found[np.append(True, (found[1:] != found[:-1]).any(1))[: len(found)]]
+
+
+def _cosine(items: Items, words: np.ndarray, item: int) -> float:
+    """How alike a window's words and an item are in the latent space."""
+    words = np.unique(words[among(words, items.vocabulary)])
+    z = items.basis[np.searchsorted(items.vocabulary, words)].sum(0)
+    return float(z @ items.latent[item] / max(np.linalg.norm(z), 1e-12))
+
+
 def search(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
     """For every text, the items it contains."""
     hashes, first = plain_words(data, offsets)
     hit = np.flatnonzero(among(hashes, items.vocabulary))
     owner = np.searchsorted(first, hit, "right") - 1
     place = np.searchsorted(items.vocabulary, hashes[hit])
-    useful = items.weights[place] >= 4  # words in more than an eighth of all documents tell little
+    places = _places(items.rare, hit, place, first)
+    useful = items.weights[place] >= 4  # in the latent space, words in more than an eighth of all documents tell little
     owner, hit, place = owner[useful], hit[useful], place[useful]
     # Windows are numbered through all texts; each word lies in two of them, or one at a text's start.
     number = np.append(0, np.cumsum(np.diff(first) // STRIDE + 1))
     last = number[owner] + (hit - first[owner]) // STRIDE
     both = np.concatenate([np.maximum(last - k, number[owner]) for k in range(WINDOW // STRIDE)])
     best: dict[tuple[int, int], dict] = {}
-    for window, item, cosine in _candidates(items, np.tile(place, WINDOW // STRIDE), both):
-        text = int(np.searchsorted(number, window, "right")) - 1
-        window -= int(number[text])
+    alike = (
+        (text := int(np.searchsorted(number, window, "right")) - 1, window - int(number[text]), item, cosine)
+        for window, item, cosine in _candidates(items, np.tile(place, WINDOW // STRIDE), both)
+    )
+    for text, window, item, cosine in chain(alike, ((*p, None) for p in places.tolist())):
         wanted = items.words[item]
         old = best.get((text, item))
         if old and old["share"] >= COPY:
@@ -212,6 +272,8 @@ def search(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[list[dic
                 continue
         if not old or share > old["share"]:
             kind = "copy" if share >= COPY else "paraphrase"
+            if cosine is None:
+                cosine = _cosine(items, hashes[middle : min(end, middle + WINDOW)], item)
             best[text, item] = {"item_id": items.ids[item], "kind": kind, "share": share, "cosine": cosine}
     out: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
     for (text, _), found in sorted(best.items()):
