@@ -4,7 +4,8 @@ Validated card numbers, phone numbers, social security numbers, IBANs, IP addres
 e-mail addresses are replaced by other values of the same format. Each format is a numbered set
 of values, and a keyed Feistel network permutes that set. Equal values therefore get equal
 pseudonyms in every document and task without any shared table, and different values never
-collide. Numbers that fail their check (Luhn digit, month length and so on) stay as they are.
+collide. Numbers that fail their check (Luhn digit, month length and so on) stay as they are. Card
+numbers and IBANs are also found between other groups of digits or capitals.
 """
 
 from __future__ import annotations
@@ -31,9 +32,13 @@ NUMBERS = re.compile(
     r"|(?<![\w/-])(?P<day>\d{2}/\d{2}/\d{4})(?![\w/-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
+    r"|(?<!\w)(?:(?<!-)|(?<=\d-))(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
     re.ASCII,
 )
+GROUPS = re.compile(r"\d+(?:[ -]\d+){0,36}(?!\w)", re.ASCII)
+NEXT = re.compile(r"(?<=[ -])[A-Z0-9]")
+LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *((n,) for n in range(13, 20))}  # digits in the groups of printed cards
+ISSUED = re.compile("[3-6]|2[2-7]")  # how the numbers of most cards begin
 
 
 def permute(value: int, size: int, key: bytes, kind: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -84,10 +89,45 @@ def _letters_and_digits(shape: str, key: bytes, kind: str) -> str:
     return "".join(reversed(out))
 
 
-def _card(s: str, key: bytes) -> str | None:
+def _is_card(s: str) -> bool:
     digits = re.sub(r"\D", "", s)
-    if luhn_digit(digits[:-1]) != digits[-1] or not int(digits):
+    return luhn_digit(digits[:-1]) == digits[-1] and int(digits) > 0
+
+
+def _card_end(text: str, m: re.Match) -> int | None:
+    """Where the card number that begins with the match ends, if one does.
+
+    Other numbers may stand beside it, and one longer run in ten has a right check digit by chance.
+    So printed layouts come first, even one that begins later in the match. Other runs count if
+    they are the whole match or have no group of one or two digits, as lists of small numbers do.
+    """
+    groups = [g.span() for g in re.finditer(r"\d+", GROUPS.match(text, m.start())[0])]
+    runs = []
+    for i, (begin, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for a, b in groups[i:] if m.start() + begin < m.end() else []:
+            sizes += (b - a,)
+            if sum(sizes) > 19:
+                break
+            start, end = m.start() + begin, m.start() + b
+            if sum(sizes) >= 13 and (min(sizes) > 2 or (start, end) == m.span()):
+                runs.append((sizes not in LAYOUTS, not ISSUED.match(text, start), start, -end))
+    for _, _, start, end in sorted(runs):
+        if _is_card(text[start:-end]):
+            return -end if start == m.start() else None
+    return None
+
+
+def _iban_end(text: str, m: re.Match) -> int | None:
+    """Where the IBAN that begins with the match ends, if one does; capitals or digits may follow it."""
+    ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 14, -1) if m[0][i] == " ")]
+    return next((end for end in ends if _is_iban(text[m.start() : end])), None)
+
+
+def _card(s: str, key: bytes) -> str | None:
+    if not _is_card(s):
         return None
+    digits = re.sub(r"\D", "", s)
     body = str(permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, "card")).zfill(len(digits) - 1)
     return _refill(s, body + luhn_digit(body))
 
@@ -122,13 +162,21 @@ def _date(year: str, month: str, day: str, key: bytes) -> date | None:
     return date.fromordinal(permute(n, size, key, "date") + _FIRST_DAY) if 0 <= n < size else None
 
 
-def _iban(s: str, key: bytes) -> str | None:
+def _iban_rest(plain: str) -> int:
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _is_iban(s: str) -> bool:
     plain = s.replace(" ", "")
-    rest = lambda t: int("".join(str(int(c, 36)) for c in t[4:] + t[:4])) % 97
-    if len(plain) < 15 or rest(plain) != 1:
+    return len(plain) >= 15 and _iban_rest(plain) == 1
+
+
+def _iban(s: str, key: bytes) -> str | None:
+    if not _is_iban(s):
         return None
+    plain = s.replace(" ", "")
     body = _letters_and_digits(plain[4:], key, "iban")
-    made = iter(plain[:2] + f"{98 - rest(plain[:2] + '00' + body):02d}" + body)
+    made = iter(plain[:2] + f"{98 - _iban_rest(plain[:2] + '00' + body):02d}" + body)
     return "".join(c if c == " " else next(made) for c in s)
 
 
@@ -146,20 +194,30 @@ def pseudonym(kind: str, s: str, key: bytes) -> str | None:
     return {"card": _card, "phone": _phone, "ssn": _ssn, "ip": _ip, "iban": _iban}[kind](s, key)
 
 
+def _replace_numbers(text: str, key: bytes) -> tuple[str, int]:
+    out, done, at = [], 0, 0
+    while m := NUMBERS.search(text, at):
+        end = {"card": _card_end, "iban": _iban_end}.get(m.lastgroup, lambda _, m: m.end())(text, m)
+        made = end and pseudonym(m.lastgroup, text[m.start() : end], key)
+        if made:
+            out += [text[done : m.start()], made]
+            done = at = end
+        elif end:
+            at = end
+        else:  # another value may begin at any later group
+            later = NEXT.search(text, m.start() + 1, m.end())
+            at = later.start() if later else m.end()
+    return "".join([*out, text[done:]]), len(out) // 2
+
+
 def replace(text: str, key: bytes) -> tuple[str, int]:
     """The text with every personal value replaced, and how many were."""
     found = 0
-
-    def swap(m: re.Match) -> str:
-        nonlocal found
-        made = pseudonym(m.lastgroup or "email", m[0], key)
-        found += made is not None
-        return m[0] if made is None else made
-
     if DIGITS.search(text):
-        text = NUMBERS.sub(swap, text)
+        text, found = _replace_numbers(text, key)
     if "@" in text:
-        text = EMAIL.sub(swap, text)
+        text, more = EMAIL.subn(lambda m: pseudonym("email", m[0], key), text)
+        found += more
     return text, found
 
 
