@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import bpe, leaks, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
+from lakeworks.llm import bpe, importance, leaks, manifest, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
 from lakeworks.session import configure, fresh_dir
 
 
@@ -112,3 +112,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = leaks.find_leaks(docs, _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, tried on rows of which every seventh or so has its length altered by one."""
+    docs = _table(spark, folder, "documents")
+    digest = lambda n_chars: manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    altered = F.when(fold("doc_id", 7) == 0, digest(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), altered.alias("altered"))
+    found = manifest.build(leaves).withColumn("folded_root", manifest.fold(F.coalesce("altered", "leaf"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return importance.resample(docs, _table(spark, folder, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
