@@ -41,3 +41,23 @@ def repeat_per_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
     joined = left.join(counts, list(keys), "left").select(*left.columns, "_matches")
     return repeat_rows(joined, "_matches")
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", share: int = 1000) -> DataFrame:
+    """``rows`` joined with ``facts`` on ``key``, where a few keys may hold most of the rows.
+
+    The rows of each key that holds more than one in ``share`` of them are dealt over as many
+    copies of its facts as that takes. There are fewer than ``share`` such keys, and fewer than
+    twice as many copies. ``rows`` is counted first, so it should be a stored table.
+    """
+    total = rows.count()
+    copies = F.ceil(F.col("_n") * share / F.lit(max(total, 1))).cast("int").alias("_copies")
+    busy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * share > total).select(key, copies)
+    held = busy.where((F.col("_copies") > 1) & F.col(key).isNotNull()).collect()
+    if not held:
+        return rows.join(facts, key, how)
+    dealt = F.broadcast(rows.sparkSession.createDataFrame(held, busy.schema))
+    n = F.coalesce("_copies", F.lit(1))
+    left = rows.join(dealt, key, "left").withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), n).cast("int"))
+    right = facts.join(dealt, key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), n - 1)))
+    return left.drop("_copies").join(right.drop("_copies"), [key, "_copy"], how).drop("_copy")

@@ -5,7 +5,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lakeworks.operators.components import components
-from lakeworks.operators.joins import repeat_per_match
+from lakeworks.operators.joins import repeat_per_match, spread_join
+from lakeworks.operators.ordered import positions
 from lakeworks.sources import synthetic
 from lakeworks.sources.csv import csv_roundtrip
 from lakeworks.streaming.hourly import StreamHourlyTraffic
@@ -50,3 +51,21 @@ def test_hourly_counts_keep_rows_that_arrive_out_of_order(spark, tmp_path):
     for batch, part in enumerate((rows[60:], rows[:60], rows[40:70])):  # the last repeats earlier ones
         jobs.handle(spark.createDataFrame(part, schema), batch)
     assert sum(r.readings for r in jobs.result().collect()) + jobs.late.read().count() == 100
+
+
+def test_positions_among_ties_and_missing_groups(spark, tmp_path):
+    groups = ["a"] * 700 + [None] * 40 + ["b"]
+    rows = spark.createDataFrame([(g, i % 3 if g == "a" else None, i) for i, g in enumerate(groups)], "g string, k int, i int").repartition(9)
+    got = positions(rows, [F.desc("k")], str(tmp_path / "p"), ["g"]).collect()
+    for group in ("a", "b", None):
+        own = sorted((r for r in got if r.g == group), key=lambda r: r.position)
+        assert [r.position for r in own] == list(range(groups.count(group))) and {r.members for r in own} == {len(own)}
+        assert [r.k for r in own if r.k is not None] == sorted((r.k for r in own if r.k is not None), reverse=True)
+    assert positions(rows.limit(0), ["k"], str(tmp_path / "none")).count() == 0
+
+
+def test_busy_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(3000)] + [(None, -1)], "k int, i int")
+    facts = spark.createDataFrame([(k, f"f{k}") for k in range(0, 3000, 2)] + [(1, "one"), (1, "two"), (None, "none")], "k int, f string")
+    for how in ("inner", "left"):
+        assert sorted(map(str, spread_join(rows, facts, "k", how, 20).collect())) == sorted(map(str, rows.join(facts, "k", how).collect()))
