@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import bpe, importance, leaks, manifest, near_copies, ngrams, pii, quality, repeats, secret_scan, topk, toxicity
+from lakeworks.llm import bpe, importance, leaks, manifest, near_copies, ngrams, pii, quality, repeats, secret_scan, sketched_copies, topk, toxicity
 from lakeworks.session import configure, fresh_dir
 
 
@@ -131,3 +131,9 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return importance.resample(docs, _table(spark, folder, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sketched_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies by four-word shingles that every document belongs to, and whether it is the one kept."""
+    found = sketched_copies.link(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
