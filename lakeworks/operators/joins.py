@@ -43,16 +43,20 @@ def repeat_per_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return repeat_rows(joined, "_matches")
 
 
-def spread_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", share: int = 1000) -> DataFrame:
+def spread_join(
+    rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", share: int = 1000, counts: DataFrame | None = None
+) -> DataFrame:
     """``rows`` joined with ``facts`` on ``key``, where a few keys may hold most of the rows.
 
     The rows of each key that holds more than one in ``share`` of them are dealt over as many
     copies of its facts as that takes. There are fewer than ``share`` such keys, and fewer than
-    twice as many copies. ``rows`` is counted first, so it should be a stored table.
+    twice as many copies. ``rows`` is counted first, so it should be a stored table; ``counts``
+    saves that where ``(key, _n)``, the number of rows of each key, is known.
     """
     total = rows.count()
     copies = F.ceil(F.col("_n") * share / F.lit(max(total, 1))).cast("int").alias("_copies")
-    busy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * share > total).select(key, copies)
+    counts = counts or rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    busy = counts.where(F.col("_n") * share > total).select(key, copies)
     held = busy.where((F.col("_copies") > 1) & F.col(key).isNotNull()).collect()
     if not held:
         return rows.join(facts, key, how)
