@@ -10,16 +10,15 @@ bands once in 20 million times; all others become candidates. Their sketches giv
 the similarity, corrected for registers that are equal by chance, and only pairs that it leaves
 possible are compared on their sets.
 
-Texts that share a band are first compared with one hub each, then, while that joins groups, with
-further hubs, and at last across the groups that are still apart. Where very many texts share a
-band through a passage that is common to them, only those that share a second band are compared:
-a pair of near copies shares just one once in a million times. Equal sets are one node throughout.
+Texts that share a band are first compared with one hub each: the text among them that shares
+most bands with others, as the original of many edited copies does. Only texts that this leaves in
+different groups are then compared with each other, and only if they share one of their rarest
+shingles so early in the order of rareness that enough others can follow. Equal sets are one node throughout.
 """
 
 from __future__ import annotations
 
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +35,6 @@ BITS, MANTISSA, BAND = 7, 10, 4
 REGISTERS = 1 << BITS
 #: How far an estimate may lie below the threshold: eight standard deviations.
 MARGIN = 0.3
-#: Number of texts that share a band, above which a pair must share a second one.
-BUSY = 64
-#: Mean number of texts that share a band, up to which those in different groups are all compared at once.
-FEW = 8
 
 
 def _sets(texts: pa.Array, size: int):
@@ -161,9 +156,8 @@ class _Search:
         one = self.held.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
         self.nodes = self.store("nodes", one.withColumn("n", F.monotonically_increasing_id()))
         bands = self.store("bands", self.nodes.select("n", "size", "sketch").mapInArrow(_bands, "n long, size long, band long"))
-        hub = [F.min("n").alias("hub"), F.min_by("size", "n").alias("hub_size")]
-        many = bands.groupBy("band").agg(*hub, F.count("*").alias("members")).where("members > 1")
-        self.shared = self.store("shared", spread_join(bands, many, "band"))
+        many = self.store("many", bands.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1"))
+        self.shared = self.store("shared", spread_join(bands, many.withColumnRenamed("_n", "members"), "band", counts=many))
         # Whole sets are worked out only for texts that share a band.
         wanted = self.nodes.join(self.shared.select("n").distinct(), "n").select("n", F.col("id").alias("first"), "node")
         texts = source.join(wanted, source["id"].eqNullSafe(wanted["first"])).select("n", "node", "text")
@@ -204,42 +198,41 @@ class _Search:
         union = F.size("shingles_a") + F.size("shingles_b") - common
         return self.store(f"{name}-links", both.where(100 * common >= self.percent * union).select("a", "b"))
 
-    def across(self, apart: DataFrame) -> DataFrame:
-        """The pairs of nodes in different groups that share a band, or two bands where many texts share them."""
-        few = apart.where(F.col("members") <= BUSY).select("band", "n", "size", "component")
-        busy = apart.where(F.col("members") > BUSY).groupBy("n", "size", "component").agg(F.array_sort(F.collect_list("band")).alias("bands"))
-        later = lambda x, i: F.transform(F.slice("bands", i + 2, REGISTERS), lambda y: F.xxhash64(x, y))
-        twice = busy.select(F.explode(F.flatten(F.transform("bands", later))).alias("band"), "n", "size", "component")
-        rows = few.unionByName(twice)
-        x, y = rows.alias("x"), rows.alias("y")
-        met = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & self.sized(F.col("x.size"), F.col("y.size"))
+    def across(self, found: DataFrame) -> DataFrame:
+        """The pairs of nodes that share a band, are in different groups, and whose rarest shingles allow a link.
+
+        Of two similar sets in one order of shingles, each holds one of the other's first few: as many as may
+        lie outside the intersection, and one more. From the first common one on, enough must be left of both.
+        """
+        rows = self.store("grouped", self.shared.select("band", "n", "size").join(found, "n"))
+        apart = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        nodes = self.store("apart", rows.join(apart, "band").select("n", "size", "component").distinct())
+        held = self.store("apart-shingles", nodes.join(self.sets, "n").select("n", "size", "component", F.explode("shingles").alias("shingle")))
+        common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        # Shingles that no other node holds come first in the order; only their number matters.
+        ordered = held.join(common, "shingle").groupBy("n", "size", "component").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+        alone = F.col("size") - F.size("order")
+        first = (F.col("size") - F.ceil(F.col("size") * self.percent / 100) + 1 - alone).cast("int")
+        prefix = ordered.where(first > 0).select("n", "size", "component", alone.alias("alone"), F.posexplode(F.slice("order", F.lit(1), first)).alias("at", "entry"))
+        prefix = self.store("prefixes", prefix.select("n", "size", "component", (F.col("at") + F.col("alone")).alias("at"), "entry.shingle"))
+        x, y = prefix.alias("x"), prefix.alias("y")
+        left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+        enough = left * (100 + self.percent) >= self.percent * (F.col("x.size") + F.col("y.size"))
+        met = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough
         return x.join(y, met).select(F.col("x.n").alias("a"), F.col("y.n").alias("b"))
 
-    def apart(self, found: DataFrame, turn: int) -> DataFrame:
-        """Nodes that share a band but not yet a group, each with a hub of their band, another one in each turn."""
-        rows = self.store(f"grouped-{turn}", self.shared.select("band", "members", "n", "size").join(found, "n"))
-        drawn = F.xxhash64("n", F.lit(turn))
-        hub = [F.min_by(c, drawn).alias(name) for c, name in (("n", "hub"), ("size", "hub_size"), ("component", "hub_component"))]
-        bands = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *hub)
-        return self.store(f"apart-{turn}", spread_join(rows, bands.where("low < high").drop("low", "high"), "band"))
-
     def groups(self) -> DataFrame:
         """``(n, component)`` of all nodes that share a band."""
-        members = self.shared.select(F.col("n").alias("node")).distinct()
-        joined = lambda links: components(members, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "n")
-        fits = self.sized(F.col("size"), F.col("hub_size"))
-        pair = F.least("n", "hub").alias("a"), F.greatest("n", "hub").alias("b")
-        more = links = self.links("first", self.shared.where((F.col("n") != F.col("hub")) & fits).select(*pair))
-        for turn in count():
-            found = joined(links)
-            apart = self.apart(found, turn)
-            rows, pairs = apart.agg(F.count("*"), F.sum("members")).first()
-            if not rows:
-                return found
-            if pairs <= FEW * rows or more.isEmpty():
-                return joined(links.unionByName(self.links("across", self.across(apart))))
-            more = self.links(f"turn-{turn}", apart.where((F.col("component") != F.col("hub_component")) & fits).select(*pair))
-            links = links.unionByName(more)
+        members = self.store("members", self.shared.groupBy("n").agg(F.sum("members").alias("met")))
+        rows = self.store("central", self.shared.select("band", "n", "size").join(members, "n"))
+        most = F.struct("met", "n")
+        hubs = rows.groupBy("band").agg(F.max_by("n", most).alias("hub"), F.max_by("size", most).alias("hub_size"), F.count("*").alias("_n"))
+        near = spread_join(rows, hubs.drop("_n"), "band", counts=hubs.select("band", "_n")).where((F.col("n") != F.col("hub")) & self.sized(F.col("size"), F.col("hub_size")))
+        links = self.links("hub", near.select(F.col("hub").alias("a"), F.col("n").alias("b")))
+        joined = lambda links: components(members.select(F.col("n").alias("node")), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "n")
+        found = joined(links)
+        more = self.links("across", self.across(found))
+        return found if more.isEmpty() else joined(links.unionByName(more))
 
 
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE, percent: int = 80) -> DataFrame:
