@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 # A plain decimal number: optional sign, digits, optional fraction. No exponent, no units.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
+# An exact sum: whole thousandths, and what lies beyond them in units of 10^-20.
+SUM_FIELDS = ("thousandths", "beyond")
+EXACT_SUM = StructType().add("thousandths", DecimalType(38, 0)).add("beyond", DecimalType(38, 0))
+BEYOND = 10**17
+
 
 def parse_plain_number(text: Column, allow_space: bool = True) -> Column:
     """Text that is a plain decimal number as a double, else NULL.
@@ -38,25 +46,49 @@ def clip(col: Column, lo: float | None, hi: float | None) -> Column:
     return out
 
 
-def exact_sum(col: Column, scale: int = 3) -> Column:
-    """Sum as a decimal, so means and totals can be rounded exactly.
+def exact_sum(col: Column) -> Column:
+    """The exact sum of a measure, for :func:`rounded_ratio`, :func:`merged_sum` and :func:`times`.
 
-    Measures carry at most ``scale`` decimals (two-decimal readings, medians of them); the
-    cast reads a double by its shortest decimal text, so 1.015 stays 1.015.
+    A double is read by its shortest decimal text, so 1.015 stays 1.015, with up to 20 decimals.
+    Thousandths and what lies beyond them are summed apart, as whole numbers: neither a long
+    fraction nor very many rows can make the sum inexact or too large.
     """
-    return F.sum(col.cast(f"decimal(18,{scale})"))
+    value = col.cast("decimal(36,20)")
+    whole = F.floor(value, F.lit(3))
+    beyond = (value - whole).cast("decimal(20,20)")
+    for _ in range(2):  # in two steps of ten places, as one would need more digits than a decimal has
+        beyond = (beyond * F.lit(10**10)).cast("decimal(30,10)")
+    parts = (whole * F.lit(1000)).cast("decimal(38,0)"), beyond.cast("decimal(38,0)")
+    return F.struct(*[F.sum(p).alias(name) for p, name in zip(parts, SUM_FIELDS, strict=True)])
+
+
+def _parts(total: Column, change: Callable[[Column], Column]) -> Column:
+    return F.struct(*[change(total[name]).cast("decimal(38,0)").alias(name) for name in SUM_FIELDS])
+
+
+def merged_sum(total: Column) -> Column:
+    """Aggregates exact sums into one."""
+    return _parts(total, F.sum)
+
+
+def times(total: Column, count: Column) -> Column:
+    """An exact sum as if every value in it had occurred ``count`` times."""
+    return _parts(total, lambda part: part * count)
 
 
-def rounded_ratio(total: Column, count: Column, digits: int = 2, scale: int = 3) -> Column:
-    """``total / count`` rounded half away from zero to ``digits`` decimals, exactly.
+def rounded_ratio(total: Column, count: Column, digits: int = 2) -> Column:
+    """An exact sum over ``count``, rounded half away from zero to at most three decimals.
 
-    ``total`` is a decimal with ``scale`` decimals (see :func:`exact_sum`); ``count`` may be
-    an integer or a decimal. The rounding is done in integers, so no intermediate rounding
-    can push a value across the half-way mark. NULL when ``count`` is 0 or NULL or
-    ``total`` is NULL.
+    The rounding is done in integers, so no intermediate rounding can push a value across the
+    half-way mark. NULL when ``count`` is 0 or NULL or the sum is over no values.
     """
-    units = (F.abs(total) * F.lit(10 ** (scale + digits))).cast("decimal(38,0)")
-    denom = (count.cast("decimal(38,0)") * F.lit(10**scale)).cast("decimal(38,0)")
-    whole = F.call_function("div", units * F.lit(2) + denom, denom * F.lit(2))
-    signed = F.when(total < 0, -whole).otherwise(whole)
-    return F.when((count > 0) & total.isNotNull(), signed.cast("double") / F.lit(10.0**digits))
+    thousandths, beyond = (total[name] for name in SUM_FIELDS)
+    thousandths, beyond = thousandths + F.call_function("div", beyond, F.lit(BEYOND)), beyond % F.lit(BEYOND)
+    below = (thousandths < 0) & (beyond > 0)  # the part beyond always adds; count it from zero instead
+    size = F.when(below, -thousandths - 1).otherwise(F.abs(thousandths))
+    rest = F.when(below, F.lit(BEYOND) - beyond).otherwise(beyond)
+    half = F.when(rest * 2 >= F.lit(BEYOND), 1).otherwise(0)
+    denom = (count * F.lit(10 ** (3 - digits))).cast("decimal(38,0)")
+    whole = F.call_function("div", (size * 2 + half + denom).cast("decimal(38,0)"), (denom * 2).cast("decimal(38,0)"))
+    signed = F.when(thousandths < 0, -whole).otherwise(whole)
+    return F.when((count > 0) & thousandths.isNotNull(), signed.cast("double") / F.lit(10.0**digits))

@@ -1,15 +1,17 @@
 """Gold summaries over the silver tables.
 
-Means and totals are exact: sums are kept as decimals and rounded half away from zero to two
+Means and totals are exact: sums are kept as whole numbers and rounded half away from zero to two
 decimals in integer arithmetic (:func:`lakeworks.functions.numeric.rounded_ratio`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.numeric import exact_sum, rounded_ratio
+from lakeworks.functions.numeric import exact_sum, merged_sum, rounded_ratio, times
 from lakeworks.functions.timestamps import day_start, hour_start
 
 UNKNOWN = "Unknown"
@@ -71,63 +73,88 @@ def weather_hours(clean_weather: DataFrame) -> DataFrame:
 
 
 GROUP = ["analysis_day", "area", "weather_condition"]
+HOUR = ["city", "hour"]
+#: Labels that one bit mask holds; further ones take further masks.
+WORD = 63
+
+
+def _numbered(labels: DataFrame, label: str) -> DataFrame:
+    """``(label, word, flag)``: a bit of a mask for each label; Unknown always has the first one.
+
+    Labels come from the cleaning rules' short lists, so one task numbers them.
+    """
+    known = labels.where(F.col(label) != UNKNOWN).select(label).distinct()
+    number = known.select(label, F.row_number().over(Window.orderBy(label)).alias("number"))
+    number = number.unionByName(labels.sparkSession.range(1).select(F.lit(UNKNOWN).alias(label), F.lit(0).alias("number")))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % WORD)
+    return number.select(label, F.floor(F.col("number") / WORD).alias("word"), flag.alias("flag"))
+
 
+def distinct_ids(rows: DataFrame, key: str, own: str, met: DataFrame, label: str, unmet: bool = False) -> DataFrame:
+    """``(analysis_day, own, label, n)``: distinct keys over the rows whose hour each label of ``met`` occurs in.
 
-def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+    No row is copied for the labels of its hour. An hour's labels are one bit mask, the masks of a key's
+    hours are combined by a bitwise OR, and keys are counted per mask before masks are taken apart.
+    With ``unmet``, rows of an hour without any label count as Unknown; else they are left out.
+    """
+    names = _numbered(met, label)
+    masks = met.select(*HOUR, label).distinct().join(names, label).groupBy(*HOUR, "word").agg(F.bit_or("flag").alias("mask"))
+    seen = rows.where(F.col(key).isNotNull()).select(*HOUR, own, key).join(masks, HOUR, "left" if unmet else "inner")
+    word, mask = F.coalesce("word", F.lit(0)).alias("word"), F.coalesce("mask", F.lit(1))
+    per_key = seen.groupBy(day_start(F.col("hour")).alias("analysis_day"), own, key, word).agg(F.bit_or(mask).alias("mask"))
+    per_mask = per_key.groupBy("analysis_day", own, "word", "mask").agg(F.count(F.lit(1)).alias("n"))
+    apart = per_mask.join(names, "word").where(F.col("mask").bitwiseAND(F.col("flag")) != 0)
+    return apart.groupBy("analysis_day", own, label).agg(F.sum("n").alias("n"))
+
+
+def estimated_ids(rows: DataFrame, key: str, own: str, met: DataFrame, label: str, unmet: bool = False, rsd: float = 0.01) -> DataFrame:
+    """As :func:`distinct_ids`, estimated: one HyperLogLog sketch per hour and own label, merged per day."""
+    precision = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
+    sketched = rows.where(F.col(key).isNotNull()).groupBy(*HOUR, own).agg(F.hll_sketch_agg(key, precision).alias("sketch"))
+    seen = sketched.join(met.select(*HOUR, label).distinct(), HOUR, "left" if unmet else "inner")
+    group = day_start(F.col("hour")).alias("analysis_day"), own, F.coalesce(label, F.lit(UNKNOWN)).alias(label)
+    return seen.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+
+
+def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame, approximate: bool = False) -> DataFrame:
     """Daily traffic per area and weather condition over traffic-weather pairs of the same hour.
 
     The figures are those of pairing every traffic row with every weather row of its city and
-    hour (an unpaired traffic row kept once as Unknown), but the pairs are never built:
-
-    * weather is reduced to one row per (city, hour, condition) with its row count ``nw`` and
-      temperature sum and count; each traffic row joins those few rows (at most one per
-      condition), so its speed, vehicles and accidents are weighted by ``nw`` and the hour's
-      temperature sum counts once per traffic row;
-    * distinct weather ids come from weather rows joined to the distinct (city, hour, day,
-      area) keys of traffic, again at most one row per area and hour.
-
-    Both joins have a small, aggregated right side, which adaptive execution broadcasts when
-    its measured size allows, and a fan-out bounded by the number of conditions or areas.
-    With ``approximate`` the two distinct counts are HyperLogLog++ estimates (relative
-    standard deviation ``rsd``); everything else stays exact.
+    hour (an unpaired traffic row kept once as Unknown), but the pairs are never built. Each
+    feed is reduced to one row per hour and area, or hour and condition, with its sums and row
+    count; joined, they weight each other's sums. Distinct ids are counted from bit masks (see
+    :func:`distinct_ids`), so each reading is read once, whatever the weather of its hour. With
+    ``approximate`` they are HyperLogLog estimates; everything else stays exact.
     """
-    def distinct(col: str) -> Column:
-        return F.approx_count_distinct(col, rsd) if approximate else F.count_distinct(col)
-
+    ids = estimated_ids if approximate else distinct_ids
     t = traffic_hours(clean_traffic)
     w = weather_hours(clean_weather)
-    per_hour = w.groupBy("city", "hour", "weather_condition").agg(
-        F.count(F.lit(1)).alias("nw"),
-        exact_sum(F.col("temperature_c")).alias("temp_sum"),
-        F.count("temperature_c").alias("temp_n"),
+    traffic = t.groupBy(*HOUR, "area").agg(
+        F.count(F.lit(1)).alias("rows"),
+        exact_sum(F.col("avg_speed_kmh")).alias("speed_sum"), F.count("avg_speed_kmh").alias("speed_n"),
+        exact_sum(F.col("vehicle_count")).alias("veh_sum"), F.count("vehicle_count").alias("veh_n"),
+        F.sum("accident_count").alias("accidents"),
     )
-    paired = t.join(per_hour, ["city", "hour"], "left")
-    weight = F.coalesce(F.col("nw"), F.lit(1))
-    cond = F.coalesce(F.col("weather_condition"), F.lit(UNKNOWN))
-    traffic_side = paired.groupBy("analysis_day", "area", cond.alias("weather_condition")).agg(
-        distinct("traffic_id").alias("traffic_measurements"),
-        F.sum("temp_sum").alias("temp_sum"),
-        F.sum("temp_n").alias("temp_n"),
-        F.sum(F.col("avg_speed_kmh").cast("decimal(18,3)") * weight).alias("speed_sum"),
-        F.sum(F.when(F.col("avg_speed_kmh").isNotNull(), weight)).alias("speed_n"),
-        F.sum(F.col("vehicle_count") * weight).alias("veh_sum"),
-        F.sum(F.when(F.col("vehicle_count").isNotNull(), weight)).alias("veh_n"),
-        F.sum(F.col("accident_count") * weight).alias("total_accidents"),
+    weather = w.groupBy(*HOUR, "weather_condition").agg(
+        F.count(F.lit(1)).alias("nw"), exact_sum(F.col("temperature_c")).alias("temp_sum"), F.count("temperature_c").alias("temp_n")
     )
-    traffic_keys = t.select("city", "hour", "analysis_day", "area").distinct()
-    weather_ids = (
-        w.select("city", "hour", "weather_condition", "weather_id")
-        .join(traffic_keys, ["city", "hour"], "inner")
-        .groupBy(*GROUP)
-        .agg(distinct("weather_id").alias("weather_measurements"))
+    pairs = traffic.join(weather, HOUR, "left").withColumn("nw", F.coalesce("nw", F.lit(1)))
+    figures = pairs.groupBy(
+        day_start(F.col("hour")).alias("analysis_day"), "area", F.coalesce("weather_condition", F.lit(UNKNOWN)).alias("weather_condition")
+    ).agg(
+        merged_sum(times(F.col("temp_sum"), F.col("rows"))).alias("temp_sum"), F.sum(F.col("temp_n") * F.col("rows")).alias("temp_n"),
+        merged_sum(times(F.col("speed_sum"), F.col("nw"))).alias("speed_sum"), F.sum(F.col("speed_n") * F.col("nw")).alias("speed_n"),
+        merged_sum(times(F.col("veh_sum"), F.col("nw"))).alias("veh_sum"), F.sum(F.col("veh_n") * F.col("nw")).alias("veh_n"),
+        F.sum(F.col("accidents") * F.col("nw")).alias("total_accidents"),
     )
-    out = traffic_side.join(weather_ids, GROUP, "left").where(F.col("traffic_measurements") > 0)
-    return out.select(
+    traffic_ids = ids(t, "traffic_id", "area", weather, "weather_condition", unmet=True).withColumnRenamed("n", "traffic_measurements")
+    weather_ids = ids(w, "weather_id", "weather_condition", traffic, "area").withColumnRenamed("n", "weather_measurements")
+    return figures.join(traffic_ids, GROUP).join(weather_ids, GROUP, "left").select(
         *GROUP,
         F.col("traffic_measurements").cast("long").alias("traffic_measurements"),
-        F.coalesce(F.col("weather_measurements"), F.lit(0)).cast("long").alias("weather_measurements"),
+        F.coalesce("weather_measurements", F.lit(0)).cast("long").alias("weather_measurements"),
         rounded_ratio(F.col("temp_sum"), F.col("temp_n")).alias("avg_temperature"),
         rounded_ratio(F.col("speed_sum"), F.col("speed_n")).alias("avg_traffic_speed"),
         F.col("total_accidents").cast("long").alias("total_accidents"),
-        rounded_ratio(F.col("veh_sum").cast("decimal(38,3)"), F.col("veh_n")).alias("avg_vehicle_count"),
+        rounded_ratio(F.col("veh_sum"), F.col("veh_n")).alias("avg_vehicle_count"),
     )

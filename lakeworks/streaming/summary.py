@@ -10,22 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeworks.functions.numeric import exact_sum, rounded_ratio
+from lakeworks.functions.numeric import EXACT_SUM, exact_sum, merged_sum, rounded_ratio
 from lakeworks.plans.gold import UNKNOWN
 from lakeworks.schemas import WEATHER_SUMMARY
 from lakeworks.streaming.batches import BatchTable
 
-SUM = DecimalType(28, 3)
 PARTIALS = StructType([
     StructField("city", StringType()),
     StructField("season", StringType()),
     StructField("records", LongType()),
-    StructField("temp_sum", SUM),
+    StructField("temp_sum", EXACT_SUM),
     StructField("temp_n", LongType()),
-    StructField("humidity_sum", SUM),
-    StructField("rain_sum", SUM),
+    StructField("humidity_sum", EXACT_SUM),
+    StructField("rain_sum", EXACT_SUM),
 ])
 CONDITIONS = StructType([
     StructField("city", StringType()),
@@ -60,8 +59,8 @@ class StreamWeatherSummary:
 
     def _summary(self, before: int) -> DataFrame:
         totals = self.partials.read(before).groupBy("city", "season").agg(
-            F.sum("records").alias("records"), F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
-            F.sum("humidity_sum").alias("humidity_sum"), F.sum("rain_sum").alias("rain_sum"),
+            F.sum("records").alias("records"), merged_sum(F.col("temp_sum")).alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
+            merged_sum(F.col("humidity_sum")).alias("humidity_sum"), merged_sum(F.col("rain_sum")).alias("rain_sum"),
         )
         counts = self.conditions.read(before).groupBy("city", "season", "condition").agg(F.sum("n").alias("n"))
         # Most common condition; ties go to the smallest value.

@@ -1,12 +1,14 @@
 """Column functions on hand-built values."""
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from lakeworks.functions import (
     classify_congestion,
     derive_season,
+    exact_sum,
     matched_format,
     parse_plain_number,
     parse_timestamp,
@@ -83,5 +85,20 @@ def test_plain_numbers_only(spark):
 
 def test_rounding_is_exact_half_away_from_zero(spark):
     rows = [(Decimal("2.010"), 2), (Decimal("-2.010"), 2), (Decimal("1.004"), 1), (Decimal("10.000"), 3), (None, 1), (Decimal("1.000"), 0)]
-    df = spark.createDataFrame(rows, "s decimal(18,3), n long").select(rounded_ratio(F.col("s"), F.col("n")))
+    total = F.struct((F.col("s") * 1000).cast("decimal(38,0)").alias("thousandths"), F.lit(0).cast("decimal(38,0)").alias("beyond"))
+    df = spark.createDataFrame(rows, "s decimal(18,3), n long").select(rounded_ratio(total, F.col("n")))
     assert [r[0] for r in df.collect()] == [1.01, -1.01, 1.0, 3.33, None, None]
+
+
+def test_means_are_exact_at_any_number_of_decimals(spark):
+    rng = random.Random(4)
+    groups = [[10.0049], [1.005], [-1.005], [0.0049999999999999], [-0.005, 1e-17], [-0.0051, 0.0001], [1e12, 0.01, 0.02], [None, 2.5], [None], [0.1] * 3]
+    groups += [[round(rng.uniform(-9, 9), rng.randrange(16)) for _ in range(rng.randrange(1, 6))] for _ in range(200)]
+    df = spark.createDataFrame([(g, v) for g, values in enumerate(groups) for v in values], "g int, v double")
+    got = dict(df.groupBy("g").agg(rounded_ratio(exact_sum(F.col("v")), F.count("v"))).collect())
+    with localcontext() as exact:
+        exact.prec = 80
+        for g, values in enumerate(groups):
+            held = [Decimal(repr(v)) for v in values if v is not None]
+            want = float((sum(held) / len(held)).quantize(Decimal("0.01"), ROUND_HALF_UP)) if held else None
+            assert got[g] == want, (values, got[g])
