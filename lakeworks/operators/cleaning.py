@@ -16,6 +16,7 @@ the output plan as literals, so the output is a single scan, deduplication and p
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ from lakeworks.functions.numeric import clip, to_number
 from lakeworks.functions.text import strip_text, title_case
 from lakeworks.functions.timestamps import DEFAULT_FORMATS, parse_timestamp
 from lakeworks.operators.dedup import keep_first
-from lakeworks.operators.stats import exact_medians, modes
+from lakeworks.operators.stats import medians_of, modes_of, value_frequencies
 from lakeworks.rules import MODE, CleaningRules, LabelRule, RangeRule
 
 ROW_ORDER = ("row_seq",)
 NULL_LABEL = "Nan"
+FREQUENCIES = "statistic string, column_name string, value string, occurrences long"
 
 
 def id_present(df: DataFrame, id_column: str) -> Column:
@@ -50,7 +52,11 @@ def clean_prefix(
 
     ``date_time`` becomes a timestamp and ``city`` the feed's city; other columns are raw.
     """
-    first = keep_first(raw, order, list(order) + [rules.id_column])
+    return surviving(keep_first(raw, order, list(order) + [rules.id_column]), rules, formats)
+
+
+def surviving(first: DataFrame, rules: CleaningRules, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """Steps 2-4, for rows without repeats."""
     kept = first.where(id_present(first, rules.id_column))
     timed = kept.withColumn("date_time", parse_timestamp(F.col("date_time"), formats)).where(
         F.col("date_time").isNotNull()
@@ -86,26 +92,35 @@ def prepare(survivors: DataFrame, rules: CleaningRules) -> DataFrame:
     return survivors.withColumns(cols)
 
 
+def frequencies(prepared: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``(statistic, column_name, value, occurrences)``: the value counts behind every median and mode the rules need.
+
+    Counts of several tables, put together, give the statistics of all their rows.
+    """
+    wanted = {
+        "med": [r.column for r in rules.ranges if r.fill == "median" and r.column in prepared.columns],
+        "mode": [lab.column for lab in rules.labels if lab.repair == MODE and lab.column in prepared.columns],
+    }
+    parts = [
+        value_frequencies(prepared, columns, kind).select(F.lit(name).alias("statistic"), "column_name", F.col("value").cast("string").alias("value"), "occurrences")
+        for (name, columns), kind in zip(wanted.items(), ("double", "string"), strict=True) if columns
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else prepared.sparkSession.createDataFrame([], FREQUENCIES)
+
+
+def statistics_of(counts: DataFrame) -> dict[str, object]:
+    """Every median (``med_<col>``) and mode (``mode_<col>``) that :func:`frequencies` hold, read in one job."""
+    numbers = counts.where("statistic = 'med'").withColumn("value", F.col("value").cast("double"))
+    merged = counts.where("statistic = 'mode'").groupBy("column_name", "value").agg(F.sum("occurrences").alias("occurrences"))
+    found = medians_of(numbers).select(F.concat(F.lit("med_"), "column_name").alias("k"), F.col("median").cast("string").alias("v")).unionByName(
+        modes_of(merged).select(F.concat(F.lit("mode_"), "column_name").alias("k"), F.col("mode").alias("v"))
+    )
+    return {r.k: float(r.v) if r.k.startswith("med_") else r.v for r in found.collect()}
+
+
 def statistics(prepared: DataFrame, rules: CleaningRules) -> dict[str, object]:
-    """Every median (``med_<col>``) and mode (``mode_<col>``) the rules need, read in one job."""
-    median_cols = [r.column for r in rules.ranges if r.fill == "median" and r.column in prepared.columns]
-    mode_cols = [lab.column for lab in rules.labels if lab.repair == MODE and lab.column in prepared.columns]
-    parts = []
-    if median_cols:
-        meds = exact_medians(prepared, median_cols).select("column_name", F.col("median").cast("string").alias("v"))
-        parts.append(meds.select(F.concat(F.lit("med_"), "column_name").alias("k"), "v"))
-    if mode_cols:
-        mds = modes(prepared, mode_cols).select("column_name", F.col("mode").alias("v"))
-        parts.append(mds.select(F.concat(F.lit("mode_"), "column_name").alias("k"), "v"))
-    if not parts:
-        return {}
-    found = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = {r.k: r.v for r in found.collect()}
-    out: dict[str, object] = {f"mode_{c}": values.get(f"mode_{c}") for c in mode_cols}
-    for c in median_cols:
-        text = values.get(f"med_{c}")
-        out[f"med_{c}"] = float(text) if text is not None else None
-    return out
+    """The statistics of one table."""
+    return statistics_of(frequencies(prepared, rules))
 
 
 def _stat(stats: dict[str, object], key: str, dtype: str) -> Column:

@@ -34,7 +34,11 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Columns without any non-NULL value are absent; callers treat a missing median as NULL.
     """
-    freq = value_frequencies(df, columns, "double")
+    return medians_of(value_frequencies(df, columns, "double"))
+
+
+def medians_of(freq: DataFrame) -> DataFrame:
+    """The medians that value frequencies stand for; a value may have several rows."""
     return freq.groupBy("column_name").agg(
         F.sum("occurrences").alias("non_null"),
         F.percentile(F.col("value"), F.lit(0.5), F.col("occurrences")).alias("median"),
@@ -60,6 +64,10 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The winner is ``min(struct(-count, value))`` per column, an ordinary partial aggregate,
     so the choice never needs all distinct values of a column in one task.
     """
-    freq = value_frequencies(df, columns, "string")
+    return modes_of(value_frequencies(df, columns, "string"))
+
+
+def modes_of(freq: DataFrame) -> DataFrame:
+    """The modes that value frequencies stand for; each value has one row."""
     best = freq.groupBy("column_name").agg(F.min(F.struct((-F.col("occurrences")).alias("neg"), "value")).alias("b"))
     return best.select("column_name", F.col("b.value").alias("mode"), (-F.col("b.neg")).alias("occurrences"))

@@ -136,11 +136,7 @@ def run_stages(run_id: str, steps: dict[str, Callable[[], None]]) -> RunReport:
 
 def layer_counts(lake: Lake, layer: str, tables: tuple[str, ...]) -> DataFrame:
     """``(table_name, row_count)`` of the given stored tables of one layer."""
-    frames = [lake.row_count_frame(layer, t).drop("layer") for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return lake.row_counts((layer, t) for t in tables).drop("layer")
 
 
 def failing_after_first_partition(df: DataFrame) -> DataFrame:

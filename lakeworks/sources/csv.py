@@ -37,8 +37,8 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS, **options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with its declared schema."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read one or more folders written by :func:`write_csv` with their declared schema."""
     df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     plain = {
         f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.substring(f"`{f.name}`", 2, 2**31 - 1)).otherwise(F.col(f"`{f.name}`"))

@@ -32,6 +32,22 @@ class Files:
         p, fs = self._fs(path)
         return str(fs.makeQualified(p).toString())
 
+    def put(self, path: str, text: str) -> None:
+        """Create a small text file."""
+        p, fs = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def text(self, path: str) -> str:
+        """The content of a small text file."""
+        p, fs = self._fs(path)
+        held = fs.open(p)
+        try:
+            return bytes(held.readAllBytes()).decode()
+        finally:
+            held.close()
+
     def mark(self, path: str) -> None:
         """Create an empty file."""
         p, fs = self._fs(path)

@@ -5,15 +5,21 @@ a version is complete once the marker ``_SUCCESS`` follows its last row. Readers
 newest complete version, so a table being rewritten, or left half-written by a stopped run,
 is never seen as complete, and a rerun replaces a table by committing a newer version.
 Nothing is deleted: earlier versions stay until an operator removes them.
+
+The marker is the version's manifest, a small JSON text. It names the folders whose rows make up
+the version, so that a version can add rows to an earlier one without writing that again, and it
+holds the number of rows, counted while they were written, so that listings read no table data.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +40,7 @@ def new_version(run_id: str | None = None) -> str:
 class Lake:
     spark: SparkSession
     root: str
+    _rows: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -53,28 +60,49 @@ class Lake:
         found = self.versions(layer, table)
         return f"{self.table_path(layer, table)}/v={found[-1]}" if found else None
 
-    def store(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
-        """Write ``df`` as a new version of ``layer/table``; returns the version name."""
+    def store(
+        self, layer: str, table: str, df: DataFrame, run_id: str | None = None, extends: str | None = None, facts: dict | None = None
+    ) -> str:
+        """Write ``df`` as a new version of ``layer/table``; returns the version name (see :meth:`commit`)."""
         version = self.write(layer, table, df, run_id)
-        self.commit(layer, table, version)
+        self.commit(layer, table, version, extends, facts)
         return version
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
         """Write the rows of a new version, which readers do not see before :meth:`commit`."""
         version = new_version(run_id)
-        path = f"{self.table_path(layer, table)}/v={version}"
-        write_csv(df, path, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+        path, seen = self._folder(layer, table, version), Observation()
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        write_csv(counted, path, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+        self._rows[version] = seen.get.get("rows", 0)
         return version
 
-    def commit(self, layer: str, table: str, version: str) -> None:
-        """Mark a written version complete."""
-        self.files.mark(f"{self.table_path(layer, table)}/v={version}/{SUCCESS}")
+    def commit(self, layer: str, table: str, version: str, extends: str | None = None, facts: dict | None = None) -> None:
+        """Mark a written version complete.
+
+        With ``extends``, the rows of that complete version belong to this one too. ``facts`` are
+        kept in the manifest for whoever builds the next version.
+        """
+        base = self.manifest(layer, table, extends) if extends else {"rows": 0, "parts": []}
+        rows = self._rows[version] if version in self._rows else self._count(self._folder(layer, table, version))
+        held = {"rows": base["rows"] + rows, "parts": [*base["parts"], version], "facts": facts or {}}
+        self.files.put(f"{self._folder(layer, table, version)}/{SUCCESS}", json.dumps(held))
+
+    def manifest(self, layer: str, table: str, version: str) -> dict:
+        """``rows``, ``parts`` and ``facts`` of a complete version; one without a manifest is counted."""
+        folder = self._folder(layer, table, version)
+        text = self.files.text(f"{folder}/{SUCCESS}")
+        return json.loads(text) if text else {"rows": self._count(folder), "parts": [version], "facts": {}}
+
+    def _folder(self, layer: str, table: str, version: str) -> str:
+        return f"{self.table_path(layer, table)}/v={version}"
 
     def read(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        path = self.current(layer, table)
-        if path is None:
+        found = self.versions(layer, table)
+        if not found:
             raise FileNotFoundError(f"no complete version of {layer}/{table} under {self.root}")
-        return read_csv(self.spark, path, schema)
+        parts = self.manifest(layer, table, found[-1])["parts"]
+        return read_csv(self.spark, [self._folder(layer, table, p) for p in parts], schema)
 
     def tables(self) -> list[tuple[str, str]]:
         """``(layer, table)`` for every table with a complete version."""
@@ -85,41 +113,31 @@ class Lake:
                     out.append((layer, name))
         return out
 
-    def row_count_frame(self, layer: str, table: str) -> DataFrame:
-        """``(layer, table_name, row_count)`` of one stored table, headers excluded."""
-        return self._counted(self.current(layer, table)).select(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"
-        )
+    def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
+        """``(layer, table_name, row_count)`` of stored tables, from their manifests."""
+        found = [(layer, table, self.manifest(layer, table, self.versions(layer, table)[-1])["rows"]) for layer, table in tables]
+        return self.spark.createDataFrame(found, "layer string, table_name string, row_count long")
 
-    def _counted(self, path: str) -> DataFrame:
-        stored = self.spark.read.options(header="true", multiLine="true", quote='"', escape='"').csv(path)
-        return stored.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    def _count(self, path: str) -> int:
+        return self.spark.read.options(header="true", multiLine="true", quote='"', escape='"').csv(path).count()
 
     def version_listing(self) -> DataFrame:
         """Every stored version of every table: its number in order of writing, rows, and whether it is complete.
 
         ``current`` marks the version that readers get.
         """
-        names = "layer string, table_name string, version int, row_count long, committed boolean, current boolean"
-        out = self.spark.createDataFrame([], names)
+        found = []
         for layer in LAYERS:
             for table, _ in self.files.children(f"{self.root}/{layer}"):
                 base = self.table_path(layer, table)
                 complete = self.versions(layer, table)
                 stored = [n[2:] for n, is_dir in self.files.children(base) if is_dir and n.startswith("v=")]
                 for number, version in enumerate(stored, 1):
-                    found = [layer, table, number, version in complete, version in complete[-1:]]
-                    layer_, table_, number_, committed, current = map(F.lit, found)
-                    counted = self._counted(f"{base}/v={version}")
-                    out = out.union(counted.select(layer_, table_, number_, "row_count", committed, current))
-        return out
+                    done = version in complete
+                    rows = self.manifest(layer, table, version)["rows"] if done else self._count(f"{base}/v={version}")
+                    found.append((layer, table, number, rows, done, version in complete[-1:]))
+        return self.spark.createDataFrame(found, "layer string, table_name string, version int, row_count long, committed boolean, current boolean")
 
     def inventory(self) -> DataFrame:
-        """One row per stored table with its row count; an empty layer gives no row."""
-        frames = [self.row_count_frame(layer, table) for layer, table in self.tables()]
-        if not frames:
-            return self.spark.createDataFrame([], "layer string, table_name string, row_count long")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """One row per stored table with its row count; an empty layer gives no row. No table data is read."""
+        return self.row_counts(self.tables())
