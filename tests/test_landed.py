@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks import jobs, schemas
 from lakeworks.plans import analytics
-from lakeworks.plans.landed_lake import LandedLake
+from lakeworks.plans.landed_lake import LandedLake, clean_landed
 from lakeworks.sources import landed, text
 from lakeworks.sources.lake import Lake
 
@@ -125,3 +125,28 @@ def test_hand_keyed_numbers_are_recovered_once(spark, tmp_path):
         good = landed.good_rows(lake.parsed("raw_traffic"), "raw_traffic").collect()
         assert sorted((r.line_no, r.vehicle_count, r.avg_speed_kmh) for r in good) == [(2, 1234, 45.2), (3, -1234567, 5.0)]
         assert sorted(r.line_no for r in lake.quarantine().collect()) == [4, 5, 6]
+
+
+def test_silver_grows_by_new_rows_and_stays_that_of_all(spark, tmp_path):
+    line = lambda n, day, speed=50.0, area="Camden": f"London,{n},2023-05-{day:02d} 10:00:00,{area},7,{speed},0,Low,Dry,900"
+    objects = {  # landing day, object: its lines; made up for the test
+        (2, "b"): [line(i, 1 + i % 3) for i in range(1, 30)] + [line(99, 1)],
+        (3, "c"): [line(31, 2), line(32, 9), line(33, 9, 50.0, "Chelsea")],  # a repeat, and new rows that change no fill value
+        (4, "d"): [line(40 + i, 10 + i % 9, 80.0 + i) for i in range(60)],  # another median
+        (1, "a"): [line(7, 2)],  # arrives first although it is handed over last
+    }
+    kind = "object_key string, line_no long, landed_at timestamp_ntz, line string"
+    lake, lines = LandedLake(spark, str(tmp_path)), spark.createDataFrame([], kind)
+    parts = []
+    for (day, key), texts in objects.items():
+        rows = [(f"bronze/raw_traffic/{key}.csv", i, datetime(2023, 6, day), t) for i, t in enumerate([HEADER, *texts], 1)]
+        lines = lines.unionByName(spark.createDataFrame(rows, kind)).checkpoint()
+        report = lake.refresh(lines)
+        assert report.ok, report.error
+        got, want = lake._silver("raw_traffic"), clean_landed(lake.parsed("raw_traffic"), "raw_traffic")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        version = lake.lake.versions("silver", "clean_traffic")[-1]
+        held = lake.lake.manifest("silver", "clean_traffic", version)
+        assert held["rows"] == got.count()
+        parts.append((len(held["parts"]), len(held["facts"]["steps"])))
+    assert parts == [(1, 1), (2, 2), (1, 3), (1, 1)]
