@@ -37,6 +37,7 @@ KINDS = [
 # Plain words, one of which every match of the assignment pattern holds in some case.
 HINTS = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+LEDGER = f"blob string, spans {SPANS}, rules string"
 
 
 def find_secrets(text: str) -> list[dict]:
@@ -66,7 +67,8 @@ def scan(
     held = docs.drop("blob", "spans").withColumn("blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     blobs = held.select("blob", F.coalesce(F.col(text), F.lit("")).alias("text")).dropDuplicates(["blob"])
     if Files(spark).children(ledger):
-        known = spark.read.parquet(ledger).where(F.col("rules") == rules).select("blob")
+        # The schema is stated, as a first scan that was cut short leaves a folder without any file to take it from.
+        known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == rules).select("blob")
         blobs = blobs.join(known, "blob", "left_anti")
 
     def run(batches):
@@ -78,7 +80,7 @@ def scan(
     scanned = blobs.mapInArrow(run, f"blob string, spans {SPANS}").withColumn("rules", F.lit(rules))
     scanned.write.mode("append").parquet(ledger)
     # A text can be in the ledger twice if two scans ran at once; only texts with findings are joined.
-    findings = spark.read.parquet(ledger).where((F.col("rules") == rules) & (F.size("spans") > 0))
+    findings = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == rules) & (F.size("spans") > 0))
     return (
         held.drop(text).join(findings.dropDuplicates(["blob"]).select("blob", "spans"), "blob", "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))

@@ -93,26 +93,30 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, batch: int = 2048) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k vectors with the highest inner product, ties to smaller ids.
 
-    Both inputs hold ``vec_id`` and whole-number components ``v``; vectors shorter than the
-    longest query take no part, and repeated rows count once. A query never finds its own id. Queries are taken in batches of ``batch``, so that what is broadcast has a
-    fixed size however many there are.
+    Both inputs hold ``vec_id`` and whole-number components ``v``. A query is compared with the vectors of
+    its own length; each length that occurs among the queries takes a search of its own. Repeated rows
+    count once, and a query never finds its own id. Queries are taken in batches of ``batch``, so that
+    what is broadcast has a fixed size however many there are.
     """
     spark = vectors.sparkSession
-    numbered = queries.select("vec_id", "v").distinct()
-    count, length = numbered.agg(F.count("*"), F.max(F.size("v"))).first()
-    vectors = vectors.select("vec_id", "v").where(F.size("v") == (length or 0))
-    numbered = numbered.where(F.size("v") == (length or 0))
+    asked = queries.select("vec_id", "v").distinct().withColumn("length", F.size("v"))
     out = spark.createDataFrame([], FOUND)
-    rounds = -(-count // batch) if length else 0
-    for r in range(rounds):
-        rows = numbered.where(F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == r).toArrow()
-        if not rows.num_rows:
-            continue
-        ids = rows.column("vec_id").to_numpy()
-        asked = rows.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        lists = vectors.mapInArrow(_search(ids, asked, k, None), FOUND).distinct()
-        reached = _best(lists, k).groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n"))
-        cutoff = {x.query_id: x.cutoff for x in reached.where(F.col("n") == k).collect()}
-        least = np.array([cutoff.get(i, LEAST) for i in ids.tolist()], np.int64)
-        out = out.unionByName(vectors.mapInArrow(_search(ids, asked, k, least), FOUND).distinct())
+    for length, count in asked.where("length > 0").groupBy("length").agg(F.count("*")).orderBy("length").collect():
+        own = vectors.select("vec_id", "v").where(F.size("v") == length)
+        rounds = -(-count // batch)
+        for r in range(rounds):
+            part = asked.where((F.col("length") == length) & (F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == r)).toArrow()
+            if part.num_rows:
+                out = out.unionByName(_reached(own, part, length, k))
     return _best(out, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _reached(vectors: DataFrame, queries: pa.Table, length: int, k: int) -> DataFrame:
+    """Every vector that reaches its query's cutoff, for one batch of queries."""
+    ids = queries.column("vec_id").to_numpy()
+    asked = queries.column("v").combine_chunks().flatten().to_numpy().reshape(-1, length)
+    lists = vectors.mapInArrow(_search(ids, asked, k, None), FOUND).distinct()
+    reached = _best(lists, k).groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n"))
+    cutoff = {x.query_id: x.cutoff for x in reached.where(F.col("n") == k).collect()}
+    least = np.array([cutoff.get(i, LEAST) for i in ids.tolist()], np.int64)
+    return vectors.mapInArrow(_search(ids, asked, k, least), FOUND).distinct()
