@@ -157,7 +157,8 @@ class _Search:
         self.nodes = self.store("nodes", one.withColumn("n", F.monotonically_increasing_id()))
         bands = self.store("bands", self.nodes.select("n", "size", "sketch").mapInArrow(_bands, "n long, size long, band long"))
         many = self.store("many", bands.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1"))
-        self.shared = self.store("shared", spread_join(bands, many.withColumnRenamed("_n", "members"), "band", counts=many))
+        # Few bands are shared and the rows are narrow: adaptive execution splits what a common band makes too large.
+        self.shared = self.store("shared", bands.join(many.withColumnRenamed("_n", "members"), "band"))
         # Whole sets are worked out only for texts that share a band.
         wanted = self.nodes.join(self.shared.select("n").distinct(), "n").select("n", F.col("id").alias("first"), "node")
         texts = source.join(wanted, source["id"].eqNullSafe(wanted["first"])).select("n", "node", "text")
