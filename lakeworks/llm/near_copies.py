@@ -34,6 +34,10 @@ SKETCH = 1024
 CLASSES = (2, 3, 7, 31)
 
 
+ASKED = pa.schema({"shard": pa.int32(), "block": pa.int32(), "told": pa.binary()})
+TOLD = pa.schema({"block": pa.int32(), "shard": pa.int32(), "level": pa.int32(), "told": pa.binary()})
+
+
 def _sets(rows: pa.Table, text: str):
     """For every slice of texts: the sorted distinct shingles of each text, the owner of each, and their counts."""
     for _, _, data, offsets in tx.slices(rows.column(text)):
@@ -81,15 +85,15 @@ def _reply(table: pa.Table) -> pa.Table:
         for k in np.unique(level[at[hit]]).tolist():
             for name, x in zip(columns, (block, shard, k, own[hit][level[at[hit]] == k].tobytes()), strict=True):
                 columns[name].append(x)
-    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary())
-    return pa.table({c: pa.array(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)})
+    return pa.table(columns, schema=TOLD)
 
 
-def _keep(key: str, text: str, shards: int):
+def _keep(key: str, text: str, shards: int, post: bl.Post):
     """Counts every document's shingles, and gives those that may link their ordered set and sketch."""
 
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         places, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        answers = post.open(answers)
         for shard, level, told in zip(*(answers.column(c).to_pylist() for c in ("shard", "level", "told")), strict=True):
             low = np.frombuffer(told, np.uint32).astype(np.uint64)
             places.append(low | np.uint64(shard << 32))
@@ -164,11 +168,13 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     spark = docs.sparkSession
     blocks, shards = bl.deal(docs, key, text)
     kind = docs.schema[key].dataType.simpleString()
-    asked = blocks.groupBy("block").applyInArrow(_ask(text, shards), "shard int, block int, told binary")
-    told = asked.groupBy("shard").applyInArrow(_reply, "block int, shard int, level int, told binary")
-    out = f"`{key}` {kind}, size long, alone long, node binary, shingles array<long>, sketch binary"
+    out, back = bl.Post(shards, "shard", ASKED), bl.Post(shards, "block", TOLD)
+    asked = out.carry(blocks.groupBy("block").applyInArrow(bl.sending(out, _ask(text, shards)), bl.BUNDLES))
+    told = back.carry(asked.groupBy("node").applyInArrow(bl.replying(out, back, _reply), bl.BUNDLES))
+    schema = f"`{key}` {kind}, size long, alone long, node binary, shingles array<long>, sketch binary"
     folder = fresh_dir(spark, "shingle-sets")
-    blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_keep(key, text, shards), out).write.parquet(folder)
+    keep = _keep(key, text, shards, back)
+    blocks.groupBy("block").cogroup(told.groupBy("node")).applyInArrow(keep, schema).write.parquet(folder)
     held = spark.read.parquet(folder).withColumnRenamed(key, "id")
 
     # One document stands for all with the same set: the one with the smallest key.

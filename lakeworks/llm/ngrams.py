@@ -211,7 +211,8 @@ def _count_words(table: pa.Table) -> pa.Table:
     return pa.table({"tokens": pa.array([int(counts.sum())], pa.int64()), "kinds": pa.array([len(known)], pa.int64())})
 
 
-REPLY = "block int, shard int, kind string, told binary, rest binary"
+ASKED = pa.schema({"shard": pa.int32(), "block": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+TOLD = pa.schema({"block": pa.int32(), "shard": pa.int32(), "kind": pa.string(), "told": pa.binary(), "rest": pa.binary()})
 
 
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,21 +224,25 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     """
     blocks, shards = bl.deal(docs, key, text)
     blocks = blocks.withColumn("learn", F.coalesce(learn, F.lit(False)))
-    sent = "shard int, block int, keys binary, counts binary"
-    words = blocks.groupBy("block").applyInArrow(_send("word", text, shards), sent)
-    pairs = blocks.groupBy("block").applyInArrow(_send("pair", text, shards), sent)
-    totals = words.groupBy("shard").applyInArrow(_count_words, "tokens long, kinds long").agg(
+    out, back = bl.Post(shards, "shard", ASKED), bl.Post(shards, "block", TOLD)
+    words, pairs = (
+        out.carry(blocks.groupBy("block").applyInArrow(bl.sending(out, _send(kind, text, shards)), bl.BUNDLES)).groupBy("node")
+        for kind in ("word", "pair")
+    )
+    totals = words.applyInArrow(lambda bundles: _count_words(out.open(bundles)), "tokens long, kinds long").agg(
         F.struct(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds"))
     )
-    told = words.groupBy("shard").applyInArrow(_reply_words, REPLY).unionByName(
-        pairs.groupBy("shard").applyInArrow(_reply_pairs, REPLY)
+    told = words.applyInArrow(bl.replying(out, back, _reply_words), bl.BUNDLES).unionByName(
+        pairs.applyInArrow(bl.replying(out, back, _reply_pairs), bl.BUNDLES)
     )
+    told = back.carry(told)
     told = told.withColumn("all", totals.scalar()).select("*", "all.tokens", "all.kinds").drop("all")
     kind = docs.schema[key].dataType.simpleString()
 
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens(rows, text, shards)
-        said = {(k, s): (a, b) for k, s, a, b in zip(*(answers.column(c).to_pylist() for c in ("kind", "shard", "told", "rest")), strict=True)}
+        held = back.open(answers)
+        said = {(k, s): (a, b) for k, s, a, b in zip(*(held.column(c).to_pylist() for c in ("kind", "shard", "told", "rest")), strict=True)}
         total, kinds = answers.column("tokens")[0].as_py(), answers.column("kinds")[0].as_py()
         asked = lambda edges: np.flatnonzero(np.diff(edges)).tolist()
         values, edges = tokens.words
@@ -264,5 +269,5 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
             }
         )
 
-    out = f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, out)
+    schema = f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.groupBy("block").cogroup(told.groupBy("node")).applyInArrow(run, schema)

@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     blocks, count = bl.deal(docs, key, text)
     told = None
     for rounds in range(len(RUNS)):
-        told = bl.ask(blocks, _question(rounds, text, count), _answer, told)
+        told = bl.ask(blocks, count, _question(rounds, text, count), _answer, told)
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(rows: pa.Table, known: np.ndarray) -> pa.Table:
