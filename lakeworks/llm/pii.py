@@ -6,6 +6,10 @@ of values, and a keyed Feistel network permutes that set. Equal values therefore
 pseudonyms in every document and task without any shared table, and different values never
 collide. Numbers that fail their check (Luhn digit, month length and so on) stay as they are. Card
 numbers and IBANs are also found between other groups of digits or capitals.
+
+Cards are taken in one piece of 13 to 19 digits, or in the groups they are printed in if they also
+begin as issued cards do. Phone numbers are North American ones, or begin with ``+`` and a country
+code. Dates put the year first, the day first, or the month first where no other reading is valid.
 """
 
 from __future__ import annotations
@@ -30,15 +34,20 @@ NUMBERS = re.compile(
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
     r"|(?<![\w/-])(?P<iso>\d{4}-\d{2}-\d{2})(?![\d/-])"
     r"|(?<![\w/-])(?P<day>\d{2}/\d{2}/\d{4})(?![\w/-])"
+    r"|(?<![\w.-])(?P<dotted>\d{2}\.\d{2}\.\d{4})(?!\w|\.\d)"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<!\w)(?:(?<!-)|(?<=\d-))(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
+    r"|(?<![\w+])(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
+    r"|(?<![\w+])(?P<abroad>\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,12}\)?){1,6})(?!\w)"
+    r"|(?<!\w)(?:(?<!-)|(?<=\d-))(?P<card>\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)",
     re.ASCII,
 )
-GROUPS = re.compile(r"\d+(?:[ -]\d+){0,36}(?!\w)", re.ASCII)
-NEXT = re.compile(r"(?<=[ -])[A-Z0-9]")
-LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *((n,) for n in range(13, 20))}  # digits in the groups of printed cards
-ISSUED = re.compile("[3-6]|2[2-7]")  # how the numbers of most cards begin
+NEXT = re.compile(r"(?<=[ .-])[A-Z0-9(]")
+# How the numbers of issued cards begin, those of 14 and 15 digits last; without the check digit.
+ISSUED = re.compile(r"(?:4|5[1-5]|2[2-7]|35|6011|6[245])\d*|3[04-9]\d{11,12}")
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# Area code and exchange of North American numbers.
+AMERICAN = re.compile(r"[2-9]\d\d[2-9](?!11)\d{6}")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -94,30 +103,6 @@ def _is_card(s: str) -> bool:
     return luhn_digit(digits[:-1]) == digits[-1] and int(digits) > 0
 
 
-def _card_end(text: str, m: re.Match) -> int | None:
-    """Where the card number that begins with the match ends, if one does.
-
-    Other numbers may stand beside it, and one longer run in ten has a right check digit by chance.
-    So printed layouts come first, even one that begins later in the match. Other runs count if
-    they are the whole match or have no group of one or two digits, as lists of small numbers do.
-    """
-    groups = [g.span() for g in re.finditer(r"\d+", GROUPS.match(text, m.start())[0])]
-    runs = []
-    for i, (begin, _) in enumerate(groups):
-        sizes: tuple[int, ...] = ()
-        for a, b in groups[i:] if m.start() + begin < m.end() else []:
-            sizes += (b - a,)
-            if sum(sizes) > 19:
-                break
-            start, end = m.start() + begin, m.start() + b
-            if sum(sizes) >= 13 and (min(sizes) > 2 or (start, end) == m.span()):
-                runs.append((sizes not in LAYOUTS, not ISSUED.match(text, start), start, -end))
-    for _, _, start, end in sorted(runs):
-        if _is_card(text[start:-end]):
-            return -end if start == m.start() else None
-    return None
-
-
 def _iban_end(text: str, m: re.Match) -> int | None:
     """Where the IBAN that begins with the match ends, if one does; capitals or digits may follow it."""
     ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 14, -1) if m[0][i] == " ")]
@@ -125,16 +110,35 @@ def _iban_end(text: str, m: re.Match) -> int | None:
 
 
 def _card(s: str, key: bytes) -> str | None:
-    if not _is_card(s):
-        return None
     digits = re.sub(r"\D", "", s)
-    body = str(permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, "card")).zfill(len(digits) - 1)
+    issued = bool(ISSUED.fullmatch(digits[:-1]))
+    if not _is_card(digits) or not (issued or s == digits):
+        return None
+    size = len(digits) - 1
+    alike = lambda n: n > 0 and bool(ISSUED.fullmatch(str(n).zfill(size))) == issued
+    body = str(permute(int(digits[:-1]), 10**size, key, "card", alike)).zfill(size)
     return _refill(s, body + luhn_digit(body))
 
 
-def _phone(s: str, key: bytes) -> str:
+def _phone(s: str, key: bytes) -> str | None:
+    """A number with or without its country code keeps one pseudonym; the code itself stays.
+
+    Numbers without ``+`` or parentheses must have an area code and exchange that can be dialled.
+    """
     digits = re.sub(r"\D", "", s)
-    return _refill(s, digits[:-10] + str(permute(int(digits[-10:]), 10**10, key, "phone")).zfill(10))
+    if not 8 <= len(digits) <= 15:
+        return None
+    code = COUNTRY.match(digits)[0] if s[0] == "+" else digits[:-10]
+    own = digits[len(code) :]
+    if code in ("", "1"):
+        usual = bool(AMERICAN.fullmatch(own))
+        known, valid = len(own) == 10 and (usual or s[0] in "+("), lambda n: bool(AMERICAN.fullmatch(str(n))) == usual
+    else:  # no zero follows a country code
+        known, valid = own[0] != "0", lambda n: len(str(n)) == len(own)
+    if not known:
+        return None
+    made = permute(int(own), 10 ** len(own), key, "phone" + code.removeprefix("1"), valid)
+    return _refill(s, code + str(made).zfill(len(own)))
 
 
 def _ssn(s: str, key: bytes) -> str | None:
@@ -185,25 +189,25 @@ def pseudonym(kind: str, s: str, key: bytes) -> str | None:
     if kind == "iso":
         made = _date(s[:4], s[5:7], s[8:], key)
         return made and made.isoformat()
-    if kind == "day":
-        made = _date(s[6:], s[3:5], s[:2], key)
-        return made and made.strftime("%d/%m/%Y")
+    if kind in ("day", "dotted"):
+        if made := _date(s[6:], s[3:5], s[:2], key):
+            return made.strftime(f"%d{s[2]}%m{s[2]}%Y")
+        made = _date(s[6:], s[:2], s[3:5], key) if kind == "day" else None
+        return made and made.strftime("%m/%d/%Y")
     if kind == "email":
         name, _, top = s.rpartition(".")
         return f"{_letters_and_digits(name, key, kind)}.{top}"
-    return {"card": _card, "phone": _phone, "ssn": _ssn, "ip": _ip, "iban": _iban}[kind](s, key)
+    return {"card": _card, "phone": _phone, "abroad": _phone, "ssn": _ssn, "ip": _ip, "iban": _iban}[kind](s, key)
 
 
 def _replace_numbers(text: str, key: bytes) -> tuple[str, int]:
     out, done, at = [], 0, 0
     while m := NUMBERS.search(text, at):
-        end = {"card": _card_end, "iban": _iban_end}.get(m.lastgroup, lambda _, m: m.end())(text, m)
+        end = _iban_end(text, m) if m.lastgroup == "iban" else m.end()
         made = end and pseudonym(m.lastgroup, text[m.start() : end], key)
         if made:
             out += [text[done : m.start()], made]
             done = at = end
-        elif end:
-            at = end
         else:  # another value may begin at any later group
             later = NEXT.search(text, m.start() + 1, m.end())
             at = later.start() if later else m.end()
