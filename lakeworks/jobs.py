@@ -15,7 +15,7 @@ from lakeworks.functions.timestamps import matched_format, parse_timestamp
 from lakeworks.operators import components, profiling, sketches
 from lakeworks.operators.cleaning import ROW_ORDER, clean_prefix, coerced, prepare
 from lakeworks.operators.dedup import keep_first
-from lakeworks.operators.stats import approx_medians, exact_medians, modes
+from lakeworks.operators.stats import approx_medians, exact_medians, modes, selected_medians
 from lakeworks.plans import analytics, audits, etl, gold, landed_lake, models, silver
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules, rules_from_tables
 from lakeworks.sources import csv, landed, synthetic, text
@@ -142,6 +142,19 @@ def approx_column_medians(spark: SparkSession, folder: str) -> DataFrame:
     return _median_rows(spark, folder, approximate=True).drop("fill_value")
 
 
+def unclipped_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact medians of the raw measures as received, to see how far outliers move them."""
+    measures = {
+        "raw_traffic": ["vehicle_count", "avg_speed_kmh", "accident_count", "visibility_m"],
+        "raw_weather": ["temperature_c", "humidity", "rain_mm", "wind_speed_kmh", "air_pressure_hpa"],
+    }
+    traffic, weather = (
+        selected_medians(_raw(spark, folder, table), columns).select(F.lit(table).alias("table_name"), "column_name", "non_null", "median")
+        for table, columns in measures.items()
+    )
+    return traffic.unionByName(weather)
+
+
 def column_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent values of the traffic label columns over the rows that reach repair."""
     data = _survivors(spark, folder, "raw_traffic", TRAFFIC_RULES)

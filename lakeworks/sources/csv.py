@@ -5,6 +5,9 @@ them by default when writing), quotes are doubled as RFC 4180 asks, a NULL is an
 and an empty text is ``""``. Reading with a declared schema then gives the same rows back:
 an unquoted empty field reads as NULL and a quoted one as an empty text. A text that begins with a
 backslash gets one more in the file, so that no text can equal the reader's token for NULL.
+
+A file whose texts may hold line breaks cannot be split when it is read. Part files therefore end
+after a number of rows, and a large table is read by many tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "500000"}
 # Unquoted empty fields come back as NULL without a null token; "\N" never matches a field the
 # writer produced, so a quoted empty field stays an empty text.
 READ_OPTIONS = {**_COMMON, "nullValue": "\\N", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
@@ -34,7 +37,7 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
         for f in df.schema.fields
         if isinstance(f.dataType, StringType)
     }
-    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS, **options).csv(path)
+    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS | options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

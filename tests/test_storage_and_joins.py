@@ -1,14 +1,17 @@
 """Lossless CSV storage, repeated rows and generated times on rows made up for the tests."""
 
+import random
 from collections import Counter
+from statistics import median
 
 from pyspark.sql import functions as F
 
 from lakeworks.operators.components import components
 from lakeworks.operators.joins import repeat_per_match, spread_join
 from lakeworks.operators.ordered import positions
+from lakeworks.operators.stats import selected_medians
 from lakeworks.sources import synthetic
-from lakeworks.sources.csv import csv_roundtrip
+from lakeworks.sources.csv import csv_roundtrip, read_csv, write_csv
 from lakeworks.streaming.hourly import StreamHourlyTraffic
 
 
@@ -18,6 +21,34 @@ def test_csv_keeps_every_text(spark, tmp_path):
     assert sorted(csv_roundtrip(df, str(tmp_path / "t")).collect()) == sorted(df.collect())
 
 
+def test_one_long_csv_part_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 900, 1, 1).select("id", F.concat(F.lit("two\nlines "), "id").alias("text"))
+    write_csv(rows, str(tmp_path / "t"), maxRecordsPerFile="100")
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 9
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = read_csv(spark, str(tmp_path / "t"), rows.schema)
+        assert back.rdd.getNumPartitions() > 4 and sorted(back.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_medians_of_columns_with_many_values(spark):
+    rng = random.Random(4)
+    columns = {
+        "spread": [rng.gauss(0, 1e6) for _ in range(5000)],
+        "hot": [7.5 if i % 3 else rng.random() * 10 for i in range(5000)],
+        "halves": [float(i) if i < 2500 else 1e9 + i for i in range(5000)],  # the middle lies in a gap
+        "odd": [None if i % 2 or i == 0 else rng.choice([float("nan"), float(i)]) for i in range(5000)],
+        "none": [None] * 5000,
+    }
+    rows = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"{c} double" for c in columns))
+    held = {c: [v for v in values if v is not None and v == v] for c, values in columns.items()}
+    want = {c: (len(v), median(v)) for c, v in held.items() if v}
+    for at_once in (2, 1 << 20):
+        assert {r.column_name: (r.non_null, r.median) for r in selected_medians(rows, list(columns), at_once).collect()} == want
+
+
 def test_a_row_repeats_once_per_match(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "id int, k string")
     right = spark.createDataFrame([("a",)] * 2 + [("b",)] * 10_001, "k string")
