@@ -361,6 +361,16 @@ def hourly_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hourly_match_counts(clean_traffic(spark, folder), clean_weather(spark, folder))
 
 
+def unusual_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose traffic is far from what is usual for their area, weekday and time of day."""
+    return analytics.unusual_traffic_hours(clean_traffic(spark, folder))
+
+
+def hourly_weather_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather without gaps; missing hours lie between their neighbours."""
+    return analytics.hourly_weather_series(clean_weather(spark, folder))
+
+
 def daily_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and distinct ids per day and area."""
     return analytics.daily_distinct_ids(clean_traffic(spark, folder))

@@ -225,3 +225,51 @@ def daily_distinct_ids(traffic: DataFrame, approximate: bool = False, rsd: float
     return traffic.groupBy(day_start(F.col("date_time")).alias("day"), "area").agg(
         F.count(F.lit(1)).alias("readings"), distinct.cast("long").alias(name)
     )
+
+
+def unusual_traffic_hours(traffic: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Hours whose mean vehicle count is more than ``deviations`` standard deviations from what is usual.
+
+    Usual is the mean over the hours of the same area, weekday and time of day, each counting once.
+    Windows run over hours, not readings, so a group grows only with the weeks that the table spans.
+    """
+    hours = traffic.groupBy("area", hour_start(F.col("date_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("vehicle_count").alias("avg_vehicles")
+    )
+    peers = Window.partitionBy("area", F.weekday("hour"), F.hour("hour"))
+    judged = hours.withColumns({
+        "usual_vehicles": F.avg("avg_vehicles").over(peers), "spread": F.stddev_pop("avg_vehicles").over(peers),
+    })
+    far = F.abs(F.col("avg_vehicles") - F.col("usual_vehicles")) > deviations * F.col("spread")
+    return judged.where((F.col("spread") > 0) & far).select(
+        "area", "hour", "readings", "avg_vehicles", "usual_vehicles",
+        ((F.col("avg_vehicles") - F.col("usual_vehicles")) / F.col("spread")).alias("deviation"),
+    )
+
+
+def hourly_weather_series(weather: DataFrame) -> DataFrame:
+    """One row per city and hour from its first reading to its last, gaps filled from both neighbours.
+
+    An hour without readings lies on the straight line between the hours around its gap, and takes the
+    condition of the nearer one, the earlier if both are equally near. Each city's window runs over
+    hours, not readings.
+    """
+    measures = ["temperature_c", "humidity", "rain_mm", "wind_speed_kmh"]
+    conditions = weather.groupBy("city", hour_start(F.col("date_time")).alias("hour"), "weather_condition").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(m).cast("double")).alias(m) for m in measures], *[F.count(m).alias(f"n_{m}") for m in measures]
+    )
+    hours = conditions.groupBy("city", "hour").agg(
+        F.sum("n").alias("readings"), *[(F.sum(m) / F.sum(f"n_{m}")).alias(m) for m in measures],
+        F.min_by("weather_condition", F.struct(-F.col("n"), "weather_condition")).alias("weather_condition"),
+    )
+    following = F.lead(F.struct("hour", *measures, "weather_condition")).over(Window.partitionBy("city").orderBy("hour"))
+    gap = F.coalesce((F.col("next.hour") - F.col("hour")).cast("interval hour").cast("int"), F.lit(1))
+    steps = hours.withColumn("next", following).withColumn("gap", gap).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    own = F.col("step") == 0
+    between = lambda m: F.when(own, F.col(m)).otherwise(F.col(m) + (F.col(f"next.{m}") - F.col(m)) * F.col("step") / F.col("gap"))
+    near = F.col("step") * 2 <= F.col("gap")
+    return steps.select(
+        "city", F.timestamp_add("HOUR", F.col("step"), F.col("hour")).alias("hour"), F.when(own, F.col("readings")).otherwise(0).alias("readings"),
+        *[between(m).alias(m) for m in measures],
+        F.when(near, F.col("weather_condition")).otherwise(F.col("next.weather_condition")).alias("weather_condition"),
+    )

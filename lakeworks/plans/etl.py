@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from lakeworks import schemas
 from lakeworks.plans import gold, silver
 from lakeworks.sources.lake import Lake
+from lakeworks.sources.run_log import RunLog, now
 
 log = logging.getLogger(__name__)
 
 BRONZE_TABLES = ("raw_weather", "raw_traffic")
 SILVER_TABLES = ("clean_traffic", "clean_weather", "merged_data")
 GOLD_TABLES = ("weather_summary", "traffic_summary", "combined_analysis")
+STAGE_TABLES = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 
 
 class RunStopped(RuntimeError):
@@ -106,31 +109,50 @@ def summarise(lake: Lake, run_id: str, traffic: DataFrame, weather: DataFrame, i
 
 
 def run_etl(
-    lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str, interrupt: Interrupt | None = None
+    lake: Lake, raw_weather: DataFrame, raw_traffic: DataFrame, run_id: str, interrupt: Interrupt | None = None, run_log: RunLog | None = None
 ) -> RunReport:
     """Run (or resume) the three stages in order; stop at the first failure and report it.
 
+    With a ``run_log``, every stage adds an entry to it as soon as it ends, failed or not.
+
     ``interrupt`` may replace the frame about to be stored for a (layer, table), for
     instance with :func:`failing_after_first_partition` to test restarts.
     """
+    run_started = now()
+
+    def ended(stage: str, started_at: datetime, error: str | None) -> None:
+        if run_log is not None:
+            rows = 0 if error else sum(lake.manifest(stage, t, lake.versions(stage, t)[-1])["rows"] for t in STAGE_TABLES[stage])
+            run_log.add(run_id, run_started, stage, started_at, rows, error)
+
     return run_stages(run_id, {
         "bronze": lambda: store_bronze(lake, raw_weather, raw_traffic, run_id, interrupt),
         "silver": lambda: store_silver(lake, run_id, *read_bronze(lake), interrupt),
         "gold": lambda: store_gold(lake, run_id, interrupt),
-    })
+    }, ended)
 
 
-def run_stages(run_id: str, steps: dict[str, Callable[[], None]]) -> RunReport:
-    """Run the named stages in order; stop at the first failure and report it."""
+def run_stages(
+    run_id: str, steps: dict[str, Callable[[], None]], ended: Callable[[str, datetime, str | None], None] | None = None
+) -> RunReport:
+    """Run the named stages in order; stop at the first failure and report it.
+
+    ``ended`` is told of each stage that ends: its name, when it began and its error, if any.
+    """
     report = RunReport(run_id)
     for stage, step in steps.items():
+        started_at = now()
         try:
             step()
         except Exception as exc:  # a failed stage ends the run; later stages must not run
             report.failed_stage, report.error = stage, f"{type(exc).__name__}: {exc}"
             log.error("stage %s failed: %s", stage, report.error)
-            return report
-        report.completed.append(stage)
+        else:
+            report.completed.append(stage)
+        if ended is not None:
+            ended(stage, started_at, report.error)
+        if not report.ok:
+            break
     return report
 
 

@@ -97,15 +97,28 @@ class Lake:
     def _folder(self, layer: str, table: str, version: str) -> str:
         return f"{self.table_path(layer, table)}/v={version}"
 
-    def read(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        found = self.versions(layer, table)
-        if not found:
+    def restore(self, layer: str, table: str, version: str | None, facts: dict | None = None) -> str:
+        """Make an earlier complete version the current one again; returns the new version's name.
+
+        The new version is made up of the same folders, so no row is read or written. With ``None``,
+        readers find no such table any more, as before its first version.
+        """
+        held = self.manifest(layer, table, version) if version else {"rows": 0, "parts": [], "facts": {}}
+        restored = new_version("restored")
+        text = json.dumps(held | {"facts": held["facts"] | (facts or {})})
+        self.files.put(f"{self._folder(layer, table, restored)}/{SUCCESS}", text)
+        return restored
+
+    def read(self, layer: str, table: str, schema: StructType, version: str | None = None) -> DataFrame:
+        """The rows of a table's newest complete version, or of the complete ``version`` named."""
+        found = [version] if version else self.versions(layer, table)
+        parts = self.manifest(layer, table, found[-1])["parts"] if found else []
+        if not parts:
             raise FileNotFoundError(f"no complete version of {layer}/{table} under {self.root}")
-        parts = self.manifest(layer, table, found[-1])["parts"]
         return read_csv(self.spark, [self._folder(layer, table, p) for p in parts], schema)
 
-    def tables(self) -> list[tuple[str, str]]:
-        """``(layer, table)`` for every table with a complete version."""
+    def ever_stored(self) -> list[tuple[str, str]]:
+        """``(layer, table)`` for every table that has or had a complete version."""
         out = []
         for layer in LAYERS:
             for name, is_dir in self.files.children(f"{self.root}/{layer}"):
@@ -113,6 +126,10 @@ class Lake:
                     out.append((layer, name))
         return out
 
+    def tables(self) -> list[tuple[str, str]]:
+        """``(layer, table)`` for every table that readers find."""
+        return [(layer, t) for layer, t in self.ever_stored() if self.manifest(layer, t, self.versions(layer, t)[-1])["parts"]]
+
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """``(layer, table_name, row_count)`` of stored tables, from their manifests."""
         found = [(layer, table, self.manifest(layer, table, self.versions(layer, table)[-1])["rows"]) for layer, table in tables]
