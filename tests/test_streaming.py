@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lakeworks.plans import gold
 from lakeworks.schemas import CLEAN_TRAFFIC, CLEAN_WEATHER, RAW_TRAFFIC
-from lakeworks.streaming import batches, daily, dedup, hourly, ingest, summary
+from lakeworks.streaming import alerts, batches, daily, dedup, hourly, ingest, summary
 
 
 def fresh(prefix):
@@ -105,13 +106,14 @@ def test_daily_store_moves_unpaired_traffic_when_weather_arrives(spark):
     no_weather = spark.createDataFrame([], CLEAN_WEATHER)
     store.apply(t, no_weather, 0)
     assert sorted(r.weather_condition for r in store.result().collect()) == ["Unknown", "Unknown"]
-    untouched = {k: v for k, v in files_under(f"{root}/result").items() if "2023-05-02" in k}
+    before = files_under(root)
     late_weather = spark.createDataFrame([weather(1, "2023-05-01 10:40:00", 12.0, "Rain")], CLEAN_WEATHER)
     store.apply(spark.createDataFrame([], CLEAN_TRAFFIC), late_weather, 1)
     store.apply(spark.createDataFrame([], CLEAN_TRAFFIC), late_weather, 1)
     got = {(r.analysis_day.day, r.weather_condition): (r.traffic_measurements, r.weather_measurements) for r in store.result().collect()}
     assert got == {(1, "Rain"): (1, 1), (2, "Unknown"): (1, 0)}
-    assert {k: v for k, v in files_under(f"{root}/result").items() if "2023-05-02" in k} == untouched
+    assert before.items() <= files_under(root).items()  # nothing stored earlier is replaced or removed
+    assert [r.analysis_day.day for r in store.analyses.read_batch(1).collect()] == [1]
 
 
 LINES = "object_key string, line_no long, line string, landed_at timestamp_ntz"
@@ -141,3 +143,28 @@ def test_batch_table_ignores_uncommitted_batches(spark):
     os.makedirs(table.path(1))
     assert table.batch_ids() == [0]
     assert table.read().where(F.col("row_seq") == 1).count() == 1
+
+
+def test_alerts_are_those_of_reading_every_area_in_order(spark):
+    draw = random.Random(5)
+    areas, levels = ["Camden", " camden ", "Chelsea", None, " "], ["High", "high ", "HIGH", "Low", None, ""]
+    feed = []
+    for n in range(1, 121):
+        row = traffic(n, area=draw.choice(areas), when=f"as received {n}")
+        feed += [row[:7] + (draw.choice(levels),) + row[8:]] * draw.choice([1, 1, 2])
+    runs, expected, seen = {}, [], set()
+    for row in feed:
+        area, level = ((row[i] or "").strip().title() for i in (3, 7))
+        if row[0] in seen or not area or not level:
+            continue
+        seen.add(row[0])
+        runs[area] = [*runs.get(area, []), row[0]] if level == "High" else []
+        if len(runs[area]) == 3:
+            expected.append((row[0], area, row[2], runs[area][0]))
+    job = alerts.CongestionAlerts(spark, fresh("alerts"), block=10)
+    for batch_id, (a, b) in enumerate([(0, 60), (60, 63), (63, len(feed))]):
+        part = spark.createDataFrame(feed[a:b], RAW_TRAFFIC)
+        job.handle(part, batch_id)
+        assert sorted(map(tuple, job.result().collect())) == [e for e in expected if e[0] <= feed[b - 1][0]]
+    job.handle(part, batch_id)  # a replay after a stop
+    assert len(expected) > 3 and sorted(map(tuple, job.result().collect())) == expected
