@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from lakeworks.sources.files import Files
 
 _COMMON = {
     "header": "true",
@@ -40,9 +42,9 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS | options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Read one or more folders written by :func:`write_csv` with their declared schema."""
-    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
+    """Read one or more folders written by :func:`write_csv` with their declared schema; ``options`` go to the reader."""
+    df = spark.read.schema(schema).options(**READ_OPTIONS | options).csv(path)
     plain = {
         f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.substring(f"`{f.name}`", 2, 2**31 - 1)).otherwise(F.col(f"`{f.name}`"))
         for f in schema.fields
@@ -51,6 +53,29 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     return df.withColumns(plain)
 
 
+def read_by_name(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read the loads below ``root`` as one table, whatever columns each has and in whatever order.
+
+    Each folder of ``root`` is one load, whose files share a header; a file with another header than its
+    load fails the read. Columns are matched by name: one that a load lacks is NULL in its rows, and one
+    that ``schema`` lacks is left out. Loads with equal headers are read together, so the plan grows with
+    the number of layouts, not of loads.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for name, is_dir in Files(spark).children(root):
+        if is_dir and not name.startswith(("_", ".")):
+            path = f"{root.rstrip('/')}/{name}"
+            layouts.setdefault(tuple(spark.read.options(**READ_OPTIONS).csv(path).columns), []).append(path)
+    known = {f.name: f for f in schema.fields}
+    table = spark.createDataFrame([], schema)
+    for header, paths in sorted(layouts.items()):
+        if header:  # a load without any file has none
+            own = StructType([known.get(c, StructField(c, StringType())) for c in header])
+            rows = read_csv(spark, paths, own, enforceSchema="false")
+            table = table.unionByName(rows.select(*[c for c in header if c in known]), allowMissingColumns=True)
+    return table
+
+
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` at a new ``path`` and read it back with ``df``'s schema."""
     write_csv(df, path)
