@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The layout that texts are rewritten to before they become timestamps.
+CANONICAL = "yyyy-MM-dd HH:mm:ss"
 # Accepted event-time layouts, in the order they are tried.
 DEFAULT_FORMATS: tuple[str, ...] = (
-    "yyyy-MM-dd HH:mm:ss",
+    CANONICAL,
     "dd/MM/yyyy HH:mm",
     "yyyy-MM-dd'T'HH:mm:ss",
     "yyyy-MM-dd'T'HH:mm",
@@ -61,7 +63,8 @@ def _canonical(text: Column, fmt: str) -> Column:
     )
     # A trailing line break would satisfy "$", so the length must also match exactly.
     width = len(fmt.replace("'", ""))
-    return F.when(text.rlike(regex) & (F.length(text) == width), F.regexp_replace(text, regex, template))
+    rewritten = text if fmt == CANONICAL else F.regexp_replace(text, regex, template)
+    return F.when((F.length(text) == width) & text.rlike(regex), rewritten)
 
 
 def _from_canonical(canon: Column) -> Column:

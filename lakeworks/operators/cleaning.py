@@ -8,14 +8,15 @@ Cleaning runs in a fixed order, because the order changes the result:
 4. read a NULL city as the feed's city, strip it and keep only that city.
 
 Medians and modes are taken over the rows that survive these four steps, then every numeric
-column is clipped and imputed and every label column is repaired. The statistics are one
-global aggregate of one row, a few numbers and labels; they are read once and written into
-the output plan as literals, so the output is a single scan, deduplication and projection.
+column is clipped and imputed and every label column is repaired. The surviving rows, clipped and
+normalised, are stored once in the shared folder: the statistics and the output both read them from
+there, so a feed is deduplicated and parsed once, however often its silver table is read. The
+statistics are a few numbers and labels; they are written into the output plan as literals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from lakeworks.functions.timestamps import DEFAULT_FORMATS, parse_timestamp
 from lakeworks.operators.dedup import keep_first
 from lakeworks.operators.stats import medians_of, modes_of, value_frequencies
 from lakeworks.rules import MODE, CleaningRules, LabelRule, RangeRule
+from lakeworks.session import stored
 
 ROW_ORDER = ("row_seq",)
 NULL_LABEL = "Nan"
@@ -39,7 +41,15 @@ def id_present(df: DataFrame, id_column: str) -> Column:
 
 
 def city_kept(city: Column, expected: str) -> Column:
-    return strip_text(F.coalesce(city, F.lit(expected))) == F.lit(expected)
+    return known_first(F.coalesce(city, F.lit(expected)), [expected], strip_text) == F.lit(expected)
+
+
+def known_first(text: Column, known: Sequence[str], change: Callable[[Column], Column]) -> Column:
+    """``change(text)``, worked out once for the ``known`` texts, which most rows hold, and per row for others."""
+    cases = F
+    for k in known:
+        cases = cases.when(text == k, change(F.lit(k)))
+    return cases.otherwise(change(text)) if known else change(text)
 
 
 def clean_prefix(
@@ -64,9 +74,9 @@ def surviving(first: DataFrame, rules: CleaningRules, formats: Sequence[str] = D
     return timed.where(city_kept(F.col("city"), rules.city)).withColumn("city", F.lit(rules.city))
 
 
-def normalise_label(col: Column) -> Column:
-    """Strip and title-case a label; NULL becomes the text ``Nan``."""
-    return F.coalesce(title_case(strip_text(col)), F.lit(NULL_LABEL))
+def normalise_label(col: Column, known: Sequence[str] = ()) -> Column:
+    """Strip and title-case a label; NULL becomes the text ``Nan``. ``known`` labels are the usual ones."""
+    return F.coalesce(known_first(col, known, lambda text: title_case(strip_text(text))), F.lit(NULL_LABEL))
 
 
 def coerced(df: DataFrame, rule: RangeRule) -> Column:
@@ -74,7 +84,7 @@ def coerced(df: DataFrame, rule: RangeRule) -> Column:
     source = dict(df.dtypes)[rule.column]
     number = to_number(F.col(rule.column), source)
     if rule.value_type == "int" and source == "string":
-        number = F.when(number.isNotNull(), F.floor(F.abs(number)) * F.signum(number))
+        number = F.floor(F.abs(number)) * F.signum(number)
     return clip(number, rule.lo, rule.hi)
 
 
@@ -86,7 +96,7 @@ def prepare(survivors: DataFrame, rules: CleaningRules) -> DataFrame:
             cols[r.column] = coerced(survivors, r)
     for lab in rules.labels:
         if lab.column in survivors.columns and lab.normalise:
-            cols[lab.column] = normalise_label(F.col(lab.column))
+            cols[lab.column] = normalise_label(F.col(lab.column), lab.allowed)
     if rules.recompute_season and "season" in survivors.columns:
         cols["season"] = derive_season(F.col("date_time"))
     return survivors.withColumns(cols)
@@ -168,5 +178,5 @@ def clean(
     formats: Sequence[str] = DEFAULT_FORMATS,
 ) -> DataFrame:
     """Raw feed to silver under ``rules``. A missing constant-filled column is added."""
-    prepared = prepare(clean_prefix(raw, rules, order, formats), rules)
+    prepared = stored(prepare(clean_prefix(raw, rules, order, formats), rules), f"prepared-{rules.name}")
     return apply_rules(prepared, rules, statistics(prepared, rules))

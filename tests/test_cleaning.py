@@ -118,3 +118,11 @@ def test_timestamp_format_census_shares(spark):
     out = {r.format: (r.rows, r.share) for r in audits.timestamp_format_census(spark.createDataFrame(rows, RAW_TRAFFIC), "t").collect()}
     assert out == {"yyyy-MM-dd HH:mm:ss": (1, 0.25), "dd/MM/yyyy HH:mm": (1, 0.25), "none": (1, 0.25),
                    "yyyy-MM-dd'T'HH:mm": (1, 0.25)}
+
+
+def test_a_cleaned_feed_is_read_without_its_raw_table(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    spark.createDataFrame([weather_row(1), weather_row(2, weather_id=2, temp=None)], RAW_WEATHER).write.parquet(raw)
+    cleaned = silver.clean_weather(spark.read.parquet(raw))
+    assert cleaned.count() == 2
+    assert cleaned.inputFiles() and not [f for f in cleaned.inputFiles() if raw in f]

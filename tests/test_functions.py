@@ -102,3 +102,9 @@ def test_means_are_exact_at_any_number_of_decimals(spark):
             held = [Decimal(repr(v)) for v in values if v is not None]
             want = float((sum(held) / len(held)).quantize(Decimal("0.01"), ROUND_HALF_UP)) if held else None
             assert got[g] == want, (values, got[g])
+
+
+def test_numbers_with_any_white_space_around_them(spark):
+    texts = ["5", " 5", "5\n", "5\u2028", "\u00a05\t", "-0.5 ", "5 5", "5d", "", None]
+    got = [r[0] for r in _one_col(spark, texts).select(parse_plain_number(F.col("v"))).collect()]
+    assert got == [5.0, 5.0, 5.0, 5.0, 5.0, -0.5, None, None, None, None]
