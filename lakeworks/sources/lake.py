@@ -1,4 +1,4 @@
-"""Layered table storage: ``<root>/<layer>/<table>``, each table a headered CSV folder.
+"""Layered table storage: ``<root>/<layer>/<table>``, each table a folder of gzipped, headered CSV files.
 
 Every store of a table writes a new version folder ``<root>/<layer>/<table>/v=<version>``;
 a version is complete once the marker ``_SUCCESS`` follows its last row. Readers use the
@@ -28,6 +28,8 @@ from lakeworks.sources.files import Files
 
 LAYERS = ("bronze", "silver", "gold")
 SUCCESS = "_SUCCESS"
+# Part files are gzipped at its fastest level: they cannot be split anyway, and take far less room.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def new_version(run_id: str | None = None) -> str:
@@ -73,7 +75,7 @@ class Lake:
         version = new_version(run_id)
         path, seen = self._folder(layer, table, version), Observation()
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_csv(counted, path, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+        write_csv(counted, path, **PACKED, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
         self._rows[version] = seen.get.get("rows", 0)
         return version
 

@@ -12,6 +12,7 @@ from lakeworks.operators.ordered import positions
 from lakeworks.operators.stats import selected_medians
 from lakeworks.sources import synthetic
 from lakeworks.sources.csv import csv_roundtrip, read_csv, write_csv
+from lakeworks.sources.lake import Lake
 from lakeworks.streaming.hourly import StreamHourlyTraffic
 
 
@@ -100,3 +101,12 @@ def test_busy_keys_join_like_others(spark):
     facts = spark.createDataFrame([(k, f"f{k}") for k in range(0, 3000, 2)] + [(1, "one"), (1, "two"), (None, "none")], "k int, f string")
     for how in ("inner", "left"):
         assert sorted(map(str, spread_join(rows, facts, "k", how, 20).collect())) == sorted(map(str, rows.join(facts, "k", how).collect()))
+
+
+def test_stored_tables_are_packed_and_keep_every_row(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 2).select("id", F.lit("the same\nlines").alias("text"))
+    lake = Lake(spark, str(tmp_path))
+    version = lake.store("silver", "t", rows)
+    files = [f for f in (tmp_path / f"silver/t/v={version}").iterdir() if f.name.startswith("part-")]
+    assert sum(f.stat().st_size for f in files) < 5000 * 10
+    assert sorted(lake.read("silver", "t", rows.schema).collect()) == sorted(rows.collect())
