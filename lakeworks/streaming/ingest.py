@@ -7,6 +7,8 @@ per-object report is written last: it is what marks an object as done.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -48,14 +50,17 @@ class BronzeIngest:
 
     def handle(self, lines: DataFrame, batch_id: int) -> None:
         done = self.objects.read(before=batch_id).select("object_key")
-        fresh = lines.join(done, "object_key", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = landed.spread(lines.join(done, "object_key", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
+        # Each line is parsed once; all three outputs are taken from the result.
+        parsed = {t: landed.without_good_texts(landed.parse_lines(fresh, t)).persist(StorageLevel.MEMORY_AND_DISK) for t in self.bronze}
         try:
             for table, store in self.bronze.items():
-                store.write(landed.ingest(fresh, table), batch_id)
-            self.quarantine.write(landed.quarantine(fresh), batch_id)
-            self.objects.write(landed.object_summary(fresh), batch_id)
+                store.write(landed.good_rows(parsed[table], table), batch_id)
+            self.quarantine.write(reduce(DataFrame.unionByName, map(landed.bad_lines, parsed.values())), batch_id)
+            self.objects.write(landed.object_summary(fresh, parsed), batch_id)
         finally:
-            fresh.unpersist()
+            for held in (*parsed.values(), fresh):
+                held.unpersist()
 
     def report(self) -> DataFrame:
         """One row per ingested object: its lines, good rows, bad lines and skipped lines."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import gold
 from lakeworks.schemas import CLEAN_TRAFFIC, CLEAN_WEATHER, RAW_TRAFFIC
+from lakeworks.sources import landed
 from lakeworks.streaming import alerts, batches, daily, dedup, hourly, ingest, summary
 
 
@@ -168,3 +169,22 @@ def test_alerts_are_those_of_reading_every_area_in_order(spark):
         assert sorted(map(tuple, job.result().collect())) == [e for e in expected if e[0] <= feed[b - 1][0]]
     job.handle(part, batch_id)  # a replay after a stop
     assert len(expected) > 3 and sorted(map(tuple, job.result().collect())) == expected
+
+
+def test_ingestion_parses_each_feed_once_and_by_many_tasks(spark, monkeypatch):
+    key, at = "bronze/raw_traffic/a.csv", dt.datetime(2023, 5, 1)
+    texts = ["traffic_id,city", *[f"{n},London" for n in range(200)], "x,London"]
+    lines = spark.createDataFrame([(key, n, text, at) for n, text in enumerate(texts, 1)], "object_key string, line_no long, line string, landed_at timestamp_ntz")
+    parse, seen = landed.parse_lines, []
+
+    def watched(rows, table):
+        seen.append(table)
+        assert rows.groupBy(F.spark_partition_id()).count().count() > 1
+        return parse(rows, table)
+
+    monkeypatch.setattr(landed, "parse_lines", watched)
+    job = ingest.BronzeIngest(spark, fresh("ingest"))
+    job.handle(lines.coalesce(1), 0)
+    assert sorted(seen) == ["raw_traffic", "raw_weather"]
+    assert [(r.lines, r.good_rows, r.bad_lines, r.skipped_lines) for r in job.report().collect()] == [(202, 200, 1, 1)]
+    assert [r.line for r in job.quarantine.read().collect()] == ["x,London"]
