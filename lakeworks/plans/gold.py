@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.numeric import exact_sum, merged_sum, rounded_ratio, times
 from lakeworks.functions.timestamps import day_start, hour_start
+from lakeworks.session import stored
 
 UNKNOWN = "Unknown"
 
@@ -95,10 +96,12 @@ def distinct_ids(rows: DataFrame, key: str, own: str, met: DataFrame, label: str
 
     No row is copied for the labels of its hour. An hour's labels are one bit mask, the masks of a key's
     hours are combined by a bitwise OR, and keys are counted per mask before masks are taken apart.
+    The masks are stored, so that Spark knows how few they are and need not shuffle ``rows`` by hour.
     With ``unmet``, rows of an hour without any label count as Unknown; else they are left out.
     """
     names = _numbered(met, label)
     masks = met.select(*HOUR, label).distinct().join(names, label).groupBy(*HOUR, "word").agg(F.bit_or("flag").alias("mask"))
+    masks = stored(masks, f"{label}-masks")
     seen = rows.where(F.col(key).isNotNull()).select(*HOUR, own, key).join(masks, HOUR, "left" if unmet else "inner")
     word, mask = F.coalesce("word", F.lit(0)).alias("word"), F.coalesce("mask", F.lit(1))
     per_key = seen.groupBy(day_start(F.col("hour")).alias("analysis_day"), own, key, word).agg(F.bit_or(mask).alias("mask"))
@@ -122,22 +125,22 @@ def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame, approx
     The figures are those of pairing every traffic row with every weather row of its city and
     hour (an unpaired traffic row kept once as Unknown), but the pairs are never built. Each
     feed is reduced to one row per hour and area, or hour and condition, with its sums and row
-    count; joined, they weight each other's sums. Distinct ids are counted from bit masks (see
+    count, and stored; joined, they weight each other's sums. Distinct ids are counted from bit masks (see
     :func:`distinct_ids`), so each reading is read once, whatever the weather of its hour. With
     ``approximate`` they are HyperLogLog estimates; everything else stays exact.
     """
     ids = estimated_ids if approximate else distinct_ids
     t = traffic_hours(clean_traffic)
     w = weather_hours(clean_weather)
-    traffic = t.groupBy(*HOUR, "area").agg(
+    traffic = stored(t.groupBy(*HOUR, "area").agg(
         F.count(F.lit(1)).alias("rows"),
         exact_sum(F.col("avg_speed_kmh")).alias("speed_sum"), F.count("avg_speed_kmh").alias("speed_n"),
         exact_sum(F.col("vehicle_count")).alias("veh_sum"), F.count("vehicle_count").alias("veh_n"),
         F.sum("accident_count").alias("accidents"),
-    )
-    weather = w.groupBy(*HOUR, "weather_condition").agg(
+    ), "traffic-hours")
+    weather = stored(w.groupBy(*HOUR, "weather_condition").agg(
         F.count(F.lit(1)).alias("nw"), exact_sum(F.col("temperature_c")).alias("temp_sum"), F.count("temperature_c").alias("temp_n")
-    )
+    ), "weather-hours")
     pairs = traffic.join(weather, HOUR, "left").withColumn("nw", F.coalesce("nw", F.lit(1)))
     figures = pairs.groupBy(
         day_start(F.col("hour")).alias("analysis_day"), "area", F.coalesce("weather_condition", F.lit(UNKNOWN)).alias("weather_condition")

@@ -57,6 +57,12 @@ def test_daily_analysis_equals_all_pairs(spark, feeds, approximate):
             assert x == y or abs(x - y) <= 0.005 + 1e-9, (key, found[key], row)
 
 
+def test_daily_analysis_reads_each_feed_once_more_after_its_hours(spark, feeds):
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in zip(feeds, (TRAFFIC, WEATHER), strict=True)]
+    plan = gold.combined_analysis(*frames)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"LogicalRDD [{name}_id#") for name in ("traffic", "weather")] == [1, 1]
+
+
 def test_estimated_counts_are_near_the_exact_ones(spark, sf001):
     exact = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.combined_analysis(spark, sf001).collect()}
     found = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.approx_combined_analysis(spark, sf001).collect()}
