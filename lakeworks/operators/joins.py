@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.session import stored
+
 # Copies generated at once by one piece of a repeated row.
 PIECE = 4096
 
@@ -36,10 +38,13 @@ def repeat_per_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """Each ``left`` row once per ``right`` row with equal ``keys``, and once if there is none.
 
     Only ``left``'s columns are output. ``right`` is reduced to one count per key before the
-    join, so the join never sees duplicate right keys.
+    join, so the join never sees duplicate right keys. Only the counts that repeat a row of ``left``
+    are kept, and they are stored: where they are few, as Spark can then tell, ``left`` is not
+    shuffled for the join.
     """
-    counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
-    joined = left.join(counts, list(keys), "left").select(*left.columns, "_matches")
+    counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches")).where("_matches > 1")
+    needed = stored(counts.join(left.select(*keys).distinct(), list(keys), "left_semi"), "matches")
+    joined = left.join(needed, list(keys), "left").select(*left.columns, "_matches")
     return repeat_rows(joined, "_matches")
 
 

@@ -53,8 +53,10 @@ def test_medians_of_columns_with_many_values(spark):
 def test_a_row_repeats_once_per_match(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "id int, k string")
     right = spark.createDataFrame([("a",)] * 2 + [("b",)] * 10_001, "k string")
-    got = Counter(r.id for r in repeat_per_match(left, right, ["k"]).collect())
-    assert got == {1: 2, 2: 10_001, 3: 1, 4: 1}
+    repeated = repeat_per_match(left, right, ["k"])
+    assert Counter(r.id for r in repeated.collect()) == {1: 2, 2: 10_001, 3: 1, 4: 1}
+    # Few keys repeat a row, so the rows themselves need no shuffle to meet their counts.
+    assert "BroadcastHashJoin" in repeated._jdf.queryExecution().executedPlan().toString()
 
 
 def test_generated_times_do_not_depend_on_the_time_zone(spark):
