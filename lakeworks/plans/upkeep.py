@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeworks import schemas, session
+from lakeworks import schemas
 from lakeworks.operators.differences import row_tally
 from lakeworks.plans import gold, silver
 from lakeworks.sources.lake import Lake, new_version
@@ -63,11 +65,8 @@ def audit(lake: Lake, target: str | None = None) -> DataFrame:
     demanded: dict[tuple[str, str], DataFrame] = {}
     found = []
     for table, derived in DERIVED.items():
-        expected = derived.build(*[demanded[s] if s in demanded else read_stored(lake, s) for s in derived.sources])
-        if any(table in other.sources for other in DERIVED.values()):
-            path = session.fresh_dir(lake.spark, "demanded")
-            expected.write.parquet(path)
-            expected = demanded[table] = lake.spark.read.schema(expected.schema).parquet(path)
+        # Cleaned rows are read from the prepared ones that their build stored, so they need no copy of their own.
+        expected = demanded[table] = derived.build(*[demanded[s] if s in demanded else read_stored(lake, s) for s in derived.sources])
         seen = Observation()
         surplus = F.col("stored") - F.col("expected")
         tally = row_tally(expected, read_stored(lake, table)).observe(

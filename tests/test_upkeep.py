@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeworks.operators.differences import key_changes, row_tally
@@ -36,13 +37,17 @@ def lake(spark, feeds):
     return filled
 
 
-def test_audit_finds_lost_altered_and_doubled_rows_and_stores_them(spark, lake):
+def test_audit_finds_lost_altered_and_doubled_rows_and_stores_them(spark, lake, monkeypatch):
     kept = upkeep.read_stored(lake, upkeep.TRAFFIC)
     damaged = kept.where("row_seq != 1").withColumn("accident_count", F.expr("accident_count + if(row_seq = 2, 1, 0)"))
     lake.store(*upkeep.TRAFFIC, damaged.unionByName(kept.where("row_seq = 3")))
     target = f"{lake.root}/review"
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(path) or write(self, path, *a, **k))
     found = {r.table_name: tuple(r)[2:] for r in upkeep.audit(lake, target).collect()}
     assert found.pop("clean_traffic") == (kept.count(), 2, 2)
+    # Each feed is stored once while it is cleaned, and not again to be compared.
+    assert sum("prepared-" in p for p in written) == 2 and not any("demanded" in p for p in written)
     assert len(found) == 5 and all(r[0] > 0 and r[1:] == (0, 0) for r in found.values())
     review = spark.read.parquet(f"{target}/silver/clean_traffic")
     assert sorted((r.row_seq, r.expected, r.stored) for r in review.collect()) == [(1, 1, 0), (2, 0, 1), (2, 1, 0), (3, 1, 2)]
