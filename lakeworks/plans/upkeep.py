@@ -110,19 +110,24 @@ def undo_run(lake: Lake, run_id: str) -> list[tuple[str, str]]:
 
 # --- corrections ------------------------------------------------------------------------------
 
-def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+def corrected(rows: DataFrame, corrections: DataFrame, seen: Observation | None = None) -> DataFrame:
     """``rows`` with ``corrections`` applied to every copy of the reading that each names by ``row_seq``.
 
     A correction holds ``row_seq``, ``withdrawn`` (boolean) and the reading's new values. Readings that
     ``rows`` lacks are not added. Of several corrections of one reading, a withdrawal counts first, then
-    the one with the greatest values, so that their order does not matter.
+    the one with the greatest values, so that their order does not matter. ``seen`` counts the rows
+    ``changed`` or withdrawn while the result is written.
     """
     values = [c for c in rows.columns if c != "row_seq"]
     fixes = corrections.where(F.col("row_seq").isNotNull()).groupBy("row_seq").agg(
         F.max(F.struct(F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"), *values)).alias("fix")
     )
-    joined = rows.join(fixes, "row_seq", "left").where(F.col("fix").isNull() | ~F.col("fix.withdrawn"))
-    return joined.select(*[
+    joined = rows.join(fixes, "row_seq", "left")
+    if seen is not None:
+        differs = reduce(or_, [~F.col(c).eqNullSafe(F.col("fix")[c]) for c in values])
+        joined = joined.observe(seen, F.count_if(F.col("fix").isNotNull() & (F.col("fix.withdrawn") | differs)).alias("changed"))
+    kept = joined.where(F.col("fix").isNull() | ~F.col("fix.withdrawn"))
+    return kept.select(*[
         F.when(F.col("fix").isNull(), F.col(c)).otherwise(F.col("fix")[c]).alias(c) if c in values else F.col(c) for c in rows.columns
     ])
 
@@ -130,14 +135,14 @@ def corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 def apply_corrections(lake: Lake, table: str, corrections: DataFrame) -> list[tuple[str, str]]:
     """Applies ``corrections`` to a stored bronze table and rebuilds what derives from it; the tables stored.
 
-    Nothing is stored if the corrections change no row and no derived table is behind.
+    The table is read once: its new version is written and only committed if a row has changed. So
+    readers see no new version if the corrections change no row and no derived table is behind.
     """
-    bronze = ("bronze", table)
-    held = read_stored(lake, bronze)
-    named = held.join(corrections.select("row_seq").distinct(), "row_seq", "left_semi")
-    changed = not row_tally(corrected(named, corrections), named).where("expected != stored").isEmpty()
+    bronze, seen = ("bronze", table), Observation()
+    version = lake.write(*bronze, corrected(read_stored(lake, bronze), corrections, seen), new_version("corrections"))
+    changed = seen.get.get("changed", 0) > 0
     if changed:
-        lake.store(*bronze, corrected(held, corrections), new_version("corrections"))
+        lake.commit(*bronze, version)
     return [bronze] * changed + bring_up_to_date(lake)
 
 

@@ -85,7 +85,12 @@ def test_undoing_the_first_run_leaves_no_table(spark, feeds):
 def test_corrections_reach_all_layers_once(spark, lake, feeds):
     weather, traffic = feeds
     sent = traffic.where("row_seq in (3, 5)").withColumns({"withdrawn": F.expr("row_seq = 3"), "avg_speed_kmh": F.col("avg_speed_kmh") / 2})
+    read, scans = lake.read, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda n: scans.add(1) or True, "boolean").asNondeterministic()
+    lake.read = lambda layer, *a: read(layer, *a).where(counted("row_seq")) if layer == "bronze" else read(layer, *a)
     stored = upkeep.apply_corrections(lake, "raw_traffic", sent.unionByName(sent))
+    lake.read = read
+    assert scans.value == len(TRAFFIC) + len(TRAFFIC) - 1  # once to correct the rows, once to clean those left
     assert stored == [("bronze", "raw_traffic"), upkeep.TRAFFIC, ("silver", "merged_data"), ("gold", "traffic_summary"), ("gold", "combined_analysis")]
     fixed = traffic.where("row_seq != 3").withColumn("avg_speed_kmh", F.expr("if(row_seq = 5, avg_speed_kmh / 2, avg_speed_kmh)"))
     got = upkeep.read_stored(lake, upkeep.TRAFFIC)
