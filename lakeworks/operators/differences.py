@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_tally(expected: DataFrame, stored: DataFrame) -> DataFrame:
+def row_tally(expected: DataFrame, stored: DataFrame, copies: str | None = None) -> DataFrame:
     """Every distinct row with how often it is ``expected`` and how often it is ``stored``.
 
-    NULL equals NULL. Repeats are counted before the shuffle, so a row that fills much of a table is no hot key.
+    With ``copies``, the column of that name tells how often a row is expected. NULL equals NULL. Repeats are counted before the shuffle, so a row that fills much of a table is no hot key.
     """
-    columns = expected.columns
-    both = expected.withColumns({"expected": F.lit(1), "stored": F.lit(0)}).unionByName(
+    columns = [c for c in expected.columns if c != copies]
+    both = expected.select(*columns, (F.col(copies) if copies else F.lit(1)).alias("expected"), F.lit(0).alias("stored")).unionByName(
         stored.select(*columns).withColumns({"expected": F.lit(0), "stored": F.lit(1)})
     )
     return both.groupBy(*columns).agg(F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))

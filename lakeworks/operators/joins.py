@@ -17,35 +17,46 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import stored
 
-# Copies generated at once by one piece of a repeated row.
-PIECE = 4096
+# Copies that one row stands for at most.
+PIECE = 256
 
 
-def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Emit each row ``max(1, count)`` times; ``count_col`` is dropped.
+def match_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
+    """``left`` with the number of ``right`` rows of equal ``keys`` in ``count_col``, 1 if there is none.
+
+    A row with more than ``PIECE`` matches comes several times, with numbers that add up to them; these
+    rows are dealt over the tasks, so that no task has to repeat a row millions of times.
 
-    Every row is cut into pieces of a bounded number of copies. The pieces are rebalanced over
-    the tasks before they expand, so a row repeated millions of times is expanded by many tasks.
+    ``right`` is reduced to one count per key before the join, so the join never sees duplicate right
+    keys. Only the counts that repeat a row of ``left`` are kept, and they are stored: where they are
+    few, as Spark can then tell, ``left`` is not shuffled for the join.
     """
+    n = F.col(count_col)
+    counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(n > 1)
+    needed = stored(counts.join(left.select(*keys).distinct(), list(keys), "left_semi"), "matches")
+    columns = [*left.columns, F.coalesce(n, F.lit(1)).cast("long").alias(count_col)]
+    joined = left.join(needed, list(keys), "left").select(*columns)
+    busy = needed.where(n > PIECE)
+    if busy.isEmpty():
+        return joined
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(PIECE).cast("long")))
+    pieces = left.join(busy, list(keys)).select(*columns).withColumn("_start", starts).hint("rebalance")
+    size = F.least(F.lit(PIECE).cast("long"), n - F.col("_start"))
+    return joined.where(n <= PIECE).unionByName(pieces.withColumn(count_col, size).drop("_start"))
+
+
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Emit each row as often as ``count_col`` says; that column is dropped."""
     columns = [c for c in df.columns if c != count_col]
-    n = F.greatest(F.coalesce(F.col(count_col), F.lit(0)), F.lit(1)).cast("long")
-    pieces = df.withColumn("_n", n).withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / PIECE))))
-    size = F.least(F.lit(PIECE).cast("long"), F.col("_n") - F.col("_piece") * PIECE).cast("int")
-    return pieces.hint("rebalance").withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(*columns)
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(count_col)))).select(*columns)
 
 
 def repeat_per_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``left`` row once per ``right`` row with equal ``keys``, and once if there is none.
 
-    Only ``left``'s columns are output. ``right`` is reduced to one count per key before the
-    join, so the join never sees duplicate right keys. Only the counts that repeat a row of ``left``
-    are kept, and they are stored: where they are few, as Spark can then tell, ``left`` is not
-    shuffled for the join.
+    Only ``left``'s columns are output.
     """
-    counts = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches")).where("_matches > 1")
-    needed = stored(counts.join(left.select(*keys).distinct(), list(keys), "left_semi"), "matches")
-    joined = left.join(needed, list(keys), "left").select(*left.columns, "_matches")
-    return repeat_rows(joined, "_matches")
+    return repeat_rows(match_counts(left, right, keys, "_matches"), "_matches")
 
 
 def spread_join(

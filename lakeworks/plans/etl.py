@@ -51,9 +51,10 @@ Interrupt = Callable[[str, str, DataFrame], DataFrame]
 
 
 def store_once(
-    lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None = None
+    lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None = None,
+    copies: str | None = None,
 ) -> None:
-    """Store a table for this run unless the run already committed it."""
+    """Store a table for this run unless the run already committed it; ``copies`` as in :meth:`Lake.write`."""
     done = [v for v in lake.versions(layer, table) if f"-{run_id}-" in v]
     if done:
         log.info("%s/%s already stored by run %s", layer, table, run_id)
@@ -61,7 +62,7 @@ def store_once(
     df = build()
     if interrupt is not None:
         df = interrupt(layer, table, df)
-    lake.store(layer, table, df, run_id)
+    lake.store(layer, table, df, run_id, copies=copies)
 
 
 def store_bronze(
@@ -86,9 +87,9 @@ def store_silver(
 
     def merged() -> DataFrame:
         stored_traffic, stored_weather = read_silver(lake)
-        return silver.merged_data(stored_weather, stored_traffic)
+        return silver.merged_counts(stored_weather, stored_traffic)
 
-    store_once(lake, "silver", "merged_data", merged, run_id, interrupt)
+    store_once(lake, "silver", "merged_data", merged, run_id, interrupt, silver.COPIES)
 
 
 def read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from lakeworks.functions.timestamps import DEFAULT_FORMATS
 from lakeworks.operators.cleaning import ROW_ORDER, clean
-from lakeworks.operators.joins import repeat_per_match
+from lakeworks.operators.joins import match_counts, repeat_rows
 from lakeworks.rules import TRAFFIC_RULES, WEATHER_RULES, CleaningRules
 
+# How often a row of ``merged_counts`` occurs in the merged table.
+COPIES = "copies"
+
 
 def clean_traffic(
     raw: DataFrame, rules: CleaningRules = TRAFFIC_RULES, order: Sequence[str] = ROW_ORDER,
@@ -28,6 +31,14 @@ def clean_weather(
     return clean(raw, rules, order, formats)
 
 
+def merged_counts(clean_weather_df: DataFrame, clean_traffic_df: DataFrame) -> DataFrame:
+    """The rows of :func:`merged_data` before they are repeated, with how often in ``copies``.
+
+    Over a fixed span of time the repeats grow with the square of the feeds, these rows only as the feeds do.
+    """
+    return match_counts(clean_weather_df, clean_traffic_df.select("date_time", "city"), ["date_time", "city"], COPIES)
+
+
 def merged_data(clean_weather_df: DataFrame, clean_traffic_df: DataFrame) -> DataFrame:
     """Each clean weather row once per clean traffic row at the same second and city (at least once)."""
-    return repeat_per_match(clean_weather_df, clean_traffic_df.select("date_time", "city"), ["date_time", "city"])
+    return repeat_rows(merged_counts(clean_weather_df, clean_traffic_df), COPIES)

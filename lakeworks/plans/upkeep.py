@@ -22,10 +22,14 @@ from lakeworks.sources.lake import Lake, new_version
 
 @dataclass(frozen=True)
 class Derived:
-    """How a table is built from others, each named as (layer, table)."""
+    """How a table is built from others, each named as (layer, table).
+
+    If ``copies`` names a column of what is built, the table has each row as often as that says.
+    """
 
     sources: tuple[tuple[str, str], ...]
     build: Callable[..., DataFrame]
+    copies: str | None = None
 
 
 TRAFFIC, WEATHER = ("silver", "clean_traffic"), ("silver", "clean_weather")
@@ -33,7 +37,7 @@ TRAFFIC, WEATHER = ("silver", "clean_traffic"), ("silver", "clean_weather")
 DERIVED = {
     TRAFFIC: Derived((("bronze", "raw_traffic"),), silver.clean_traffic),
     WEATHER: Derived((("bronze", "raw_weather"),), silver.clean_weather),
-    ("silver", "merged_data"): Derived((WEATHER, TRAFFIC), silver.merged_data),
+    ("silver", "merged_data"): Derived((WEATHER, TRAFFIC), silver.merged_counts, silver.COPIES),
     ("gold", "weather_summary"): Derived((WEATHER,), gold.weather_summary),
     ("gold", "traffic_summary"): Derived((TRAFFIC,), gold.traffic_summary),
     ("gold", "combined_analysis"): Derived((TRAFFIC, WEATHER), gold.combined_analysis),
@@ -69,7 +73,7 @@ def audit(lake: Lake, target: str | None = None) -> DataFrame:
         expected = demanded[table] = derived.build(*[demanded[s] if s in demanded else read_stored(lake, s) for s in derived.sources])
         seen = Observation()
         surplus = F.col("stored") - F.col("expected")
-        tally = row_tally(expected, read_stored(lake, table)).observe(
+        tally = row_tally(expected, read_stored(lake, table), derived.copies).observe(
             seen, F.sum("stored").alias("stored"),
             F.sum(F.greatest(-surplus, F.lit(0))).alias("missing"), F.sum(F.greatest(surplus, F.lit(0))).alias("unexpected"),
         )
@@ -155,6 +159,6 @@ def bring_up_to_date(lake: Lake) -> list[tuple[str, str]]:
     newest = lambda table: max(lake.versions(*table), default="")
     for table, derived in DERIVED.items():
         if newest(table) < max(map(newest, derived.sources)):
-            lake.store(*table, derived.build(*[read_stored(lake, s) for s in derived.sources]), run_id)
+            lake.store(*table, derived.build(*[read_stored(lake, s) for s in derived.sources]), run_id, copies=derived.copies)
             stored.append(table)
     return stored

@@ -31,15 +31,39 @@ WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "maxRecordsPerF
 # writer produced, so a quoted empty field stays an empty text.
 READ_OPTIONS = {**_COMMON, "nullValue": "\\N", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
+# Rows that a part file takes before they are repeated; a power of two, see _repeated_lines.
+REPEATED = 1 << 17
 
-def write_csv(df: DataFrame, path: str, **options: str) -> None:
-    """Store ``df`` as a folder of headered CSV part files at a new ``path``; ``options`` go to the writer."""
+
+def write_csv(df: DataFrame, path: str, copies: str | None = None, **options: str) -> None:
+    """Store ``df`` as a folder of headered CSV part files at a new ``path``; ``options`` go to the writer.
+
+    With ``copies``, the column of that name is not stored but tells how often its row is.
+    """
     guarded = {
         f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`"))
         for f in df.schema.fields
         if isinstance(f.dataType, StringType)
     }
-    df.withColumns(guarded).write.mode("errorifexists").options(**WRITE_OPTIONS | options).csv(path)
+    rows, options = df.withColumns(guarded), WRITE_OPTIONS | options
+    if copies is None:
+        rows.write.mode("errorifexists").options(**options).csv(path)
+    else:
+        lines = _repeated_lines(rows, copies, options)
+        lines.write.mode("errorifexists").options(**options | {"maxRecordsPerFile": str(REPEATED)}).text(path)
+
+
+def _repeated_lines(rows: DataFrame, copies: str, options: dict[str, str]) -> DataFrame:
+    """The CSV text of each row, made once and repeated as text, with a header where a part file begins.
+
+    A file begins with every ``REPEATED``-th row of a task. Ids count the rows of a task, from a multiple of 2^33.
+    """
+    names = [c for c in rows.columns if c != copies]
+    line = F.to_csv(F.struct(*names), options)
+    header = F.to_csv(F.struct(*[F.lit(c).alias(c) for c in names]), options)
+    text = F.concat(F.repeat(F.concat(line, F.lit("\n")), (F.col(copies) - 1).cast("int")), line)
+    begins = F.monotonically_increasing_id() % REPEATED == 0
+    return rows.select(F.concat(F.when(begins, F.concat(header, F.lit("\n"))).otherwise(""), text).alias("value"))
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:

@@ -63,20 +63,24 @@ class Lake:
         return f"{self.table_path(layer, table)}/v={found[-1]}" if found else None
 
     def store(
-        self, layer: str, table: str, df: DataFrame, run_id: str | None = None, extends: str | None = None, facts: dict | None = None
+        self, layer: str, table: str, df: DataFrame, run_id: str | None = None, extends: str | None = None, facts: dict | None = None,
+        copies: str | None = None,
     ) -> str:
-        """Write ``df`` as a new version of ``layer/table``; returns the version name (see :meth:`commit`)."""
-        version = self.write(layer, table, df, run_id)
+        """Write ``df`` as a new version of ``layer/table``; returns the version name (see :meth:`write` and :meth:`commit`)."""
+        version = self.write(layer, table, df, run_id, copies)
         self.commit(layer, table, version, extends, facts)
         return version
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
-        """Write the rows of a new version, which readers do not see before :meth:`commit`."""
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str | None = None, copies: str | None = None) -> str:
+        """Write the rows of a new version, which readers do not see before :meth:`commit`.
+
+        With ``copies``, each row is stored as often as its column of that name says, without that column.
+        """
         version = new_version(run_id)
         path, seen = self._folder(layer, table, version), Observation()
-        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_csv(counted, path, **PACKED, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
-        self._rows[version] = seen.get.get("rows", 0)
+        counted = df.observe(seen, (F.sum(copies) if copies else F.count(F.lit(1))).alias("rows"))
+        write_csv(counted, path, copies, **PACKED, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+        self._rows[version] = seen.get.get("rows") or 0
         return version
 
     def commit(self, layer: str, table: str, version: str, extends: str | None = None, facts: dict | None = None) -> None:

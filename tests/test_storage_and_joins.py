@@ -7,6 +7,7 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from lakeworks.operators.components import components
+from lakeworks.operators.differences import row_tally
 from lakeworks.operators.joins import repeat_per_match, spread_join
 from lakeworks.operators.ordered import positions
 from lakeworks.operators.stats import selected_medians
@@ -112,3 +113,18 @@ def test_stored_tables_are_packed_and_keep_every_row(spark, tmp_path):
     files = [f for f in (tmp_path / f"silver/t/v={version}").iterdir() if f.name.startswith("part-")]
     assert sum(f.stat().st_size for f in files) < 5000 * 10
     assert sorted(lake.read("silver", "t", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_rows_stored_as_copies_read_back_repeated(spark, tmp_path):
+    texts = ["\\N", "", None, 'say "hi"', "a,b", " padded\t", "two\nlines", "#", "é"]
+    rows = spark.range(0, 300_000, 1, 2).select(
+        F.when(F.col("id") % 5 > 0, F.col("id")).alias("n"), F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % len(texts) + 1).cast("int")).alias("t"),
+        F.lit(0.1).alias("x"), F.expr("timestamp_ntz'2023-05-01 10:00:00'").alias("at"), (F.col("id") % 3 + 1).alias("copies"),
+    )
+    lake = Lake(spark, str(tmp_path))
+    version = lake.store("silver", "t", rows, copies="copies")
+    assert lake.manifest("silver", "t", version)["rows"] == 600_000
+    tally = row_tally(rows, lake.read("silver", "t", rows.drop("copies").schema), "copies")
+    assert tally.where("expected != stored").isEmpty() and tally.agg(F.sum("stored")).first()[0] == 600_000
+    # Text is written once per row, not per copy: a few rows that stand for many take few records.
+    assert len([f for f in (tmp_path / f"silver/t/v={version}").iterdir() if f.name.startswith("part-")]) == 4
