@@ -91,32 +91,45 @@ def _numbered(labels: DataFrame, label: str) -> DataFrame:
     return number.select(label, F.floor(F.col("number") / WORD).alias("word"), flag.alias("flag"))
 
 
+def _with_masks(rows: DataFrame, key: str, own: str, met: DataFrame, label: str, names: DataFrame, unmet: bool) -> DataFrame:
+    """``(analysis_day, own, key, word, mask)``: each row with the labels of its hour as a bit mask.
+
+    The masks are stored, so that Spark knows how few they are and need not shuffle ``rows`` by hour.
+    """
+    masks = met.select(*HOUR, label).distinct().join(names, label).groupBy(*HOUR, "word").agg(F.bit_or("flag").alias("mask"))
+    seen = rows.where(F.col(key).isNotNull()).select(*HOUR, own, key).join(stored(masks, f"{label}-masks"), HOUR, "left" if unmet else "inner")
+    word, mask = F.coalesce("word", F.lit(0)).alias("word"), F.coalesce("mask", F.lit(1)).alias("mask")
+    return seen.select(day_start(F.col("hour")).alias("analysis_day"), own, key, word, mask)
+
+
+def _taken_apart(per_mask: DataFrame, names: DataFrame) -> DataFrame:
+    return per_mask.join(names, "word").where(F.col("mask").bitwiseAND(F.col("flag")) != 0)
+
+
 def distinct_ids(rows: DataFrame, key: str, own: str, met: DataFrame, label: str, unmet: bool = False) -> DataFrame:
     """``(analysis_day, own, label, n)``: distinct keys over the rows whose hour each label of ``met`` occurs in.
 
     No row is copied for the labels of its hour. An hour's labels are one bit mask, the masks of a key's
     hours are combined by a bitwise OR, and keys are counted per mask before masks are taken apart.
-    The masks are stored, so that Spark knows how few they are and need not shuffle ``rows`` by hour.
     With ``unmet``, rows of an hour without any label count as Unknown; else they are left out.
     """
     names = _numbered(met, label)
-    masks = met.select(*HOUR, label).distinct().join(names, label).groupBy(*HOUR, "word").agg(F.bit_or("flag").alias("mask"))
-    masks = stored(masks, f"{label}-masks")
-    seen = rows.where(F.col(key).isNotNull()).select(*HOUR, own, key).join(masks, HOUR, "left" if unmet else "inner")
-    word, mask = F.coalesce("word", F.lit(0)).alias("word"), F.coalesce("mask", F.lit(1))
-    per_key = seen.groupBy(day_start(F.col("hour")).alias("analysis_day"), own, key, word).agg(F.bit_or(mask).alias("mask"))
+    seen = _with_masks(rows, key, own, met, label, names, unmet)
+    per_key = seen.groupBy("analysis_day", own, key, "word").agg(F.bit_or("mask").alias("mask"))
     per_mask = per_key.groupBy("analysis_day", own, "word", "mask").agg(F.count(F.lit(1)).alias("n"))
-    apart = per_mask.join(names, "word").where(F.col("mask").bitwiseAND(F.col("flag")) != 0)
-    return apart.groupBy("analysis_day", own, label).agg(F.sum("n").alias("n"))
+    return _taken_apart(per_mask, names).groupBy("analysis_day", own, label).agg(F.sum("n").alias("n"))
 
 
 def estimated_ids(rows: DataFrame, key: str, own: str, met: DataFrame, label: str, unmet: bool = False, rsd: float = 0.01) -> DataFrame:
-    """As :func:`distinct_ids`, estimated: one HyperLogLog sketch per hour and own label, merged per day."""
+    """As :func:`distinct_ids`, estimated: one HyperLogLog sketch per day, own label and mask, merged per label.
+
+    Most hours of a day have the same labels, so there are far fewer sketches than hours.
+    """
     precision = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
-    sketched = rows.where(F.col(key).isNotNull()).groupBy(*HOUR, own).agg(F.hll_sketch_agg(key, precision).alias("sketch"))
-    seen = sketched.join(met.select(*HOUR, label).distinct(), HOUR, "left" if unmet else "inner")
-    group = day_start(F.col("hour")).alias("analysis_day"), own, F.coalesce(label, F.lit(UNKNOWN)).alias(label)
-    return seen.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    names = _numbered(met, label)
+    seen = _with_masks(rows, key, own, met, label, names, unmet)
+    per_mask = seen.groupBy("analysis_day", own, "word", "mask").agg(F.hll_sketch_agg(key, precision).alias("sketch"))
+    return _taken_apart(per_mask, names).groupBy("analysis_day", own, label).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
 
 
 def combined_analysis(clean_traffic: DataFrame, clean_weather: DataFrame, approximate: bool = False) -> DataFrame:

@@ -70,3 +70,10 @@ def test_estimated_counts_are_near_the_exact_ones(spark, sf001):
     for key, row in exact.items():
         assert found[key][2:] == row[2:]
         assert all(abs(x - y) <= max(1, 0.05 * y) for x, y in zip(found[key][:2], row[:2], strict=True))
+
+
+def test_estimates_need_no_sketch_per_hour(spark, feeds):
+    traffic, weather = (spark.createDataFrame(rows, schema) for rows, schema in zip(feeds, (TRAFFIC, WEATHER), strict=True))
+    plan = gold.combined_analysis(traffic, weather, approximate=True)._jdf.queryExecution().executedPlan().toString()
+    sketched = [line for line in plan.splitlines() if "partial_hll_sketch_agg" in line]
+    assert len(sketched) == 2 and not any("hour#" in line.split("functions=")[0] for line in sketched)
