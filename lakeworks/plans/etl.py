@@ -53,16 +53,20 @@ Interrupt = Callable[[str, str, DataFrame], DataFrame]
 def store_once(
     lake: Lake, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, interrupt: Interrupt | None = None,
     copies: str | None = None,
-) -> None:
-    """Store a table for this run unless the run already committed it; ``copies`` as in :meth:`Lake.write`."""
+) -> DataFrame | None:
+    """Store a table for this run unless the run already committed it; ``copies`` as in :meth:`Lake.write`.
+
+    Returns the rows just stored, or None if they were stored before.
+    """
     done = [v for v in lake.versions(layer, table) if f"-{run_id}-" in v]
     if done:
         log.info("%s/%s already stored by run %s", layer, table, run_id)
-        return
+        return None
     df = build()
     if interrupt is not None:
         df = interrupt(layer, table, df)
     lake.store(layer, table, df, run_id, copies=copies)
+    return df
 
 
 def store_bronze(
@@ -81,13 +85,17 @@ def read_bronze(lake: Lake) -> tuple[DataFrame, DataFrame]:
 def store_silver(
     lake: Lake, run_id: str, weather: DataFrame, traffic: DataFrame, interrupt: Interrupt | None = None
 ) -> None:
-    """Clean each feed once; the merged table is built from the two stored ones."""
-    store_once(lake, "silver", "clean_traffic", lambda: silver.clean_traffic(traffic), run_id, interrupt)
-    store_once(lake, "silver", "clean_weather", lambda: silver.clean_weather(weather), run_id, interrupt)
+    """Clean each feed once; the merged table is built from the rows of the other two.
+
+    A feed cleaned just now is still there as prepared rows, which are read faster than its CSV text. Only one
+    that the run stored before it was stopped is read back.
+    """
+    clean_traffic = store_once(lake, "silver", "clean_traffic", lambda: silver.clean_traffic(traffic), run_id, interrupt)
+    clean_weather = store_once(lake, "silver", "clean_weather", lambda: silver.clean_weather(weather), run_id, interrupt)
 
     def merged() -> DataFrame:
-        stored_traffic, stored_weather = read_silver(lake)
-        return silver.merged_counts(stored_weather, stored_traffic)
+        held = [own if own is not None else read for own, read in zip((clean_traffic, clean_weather), read_silver(lake), strict=True)]
+        return silver.merged_counts(held[1], held[0])
 
     store_once(lake, "silver", "merged_data", merged, run_id, interrupt, silver.COPIES)
 
