@@ -173,7 +173,9 @@ def layer_counts(lake: Lake, layer: str, tables: tuple[str, ...]) -> DataFrame:
 def failing_after_first_partition(df: DataFrame) -> DataFrame:
     """``df`` whose tasks fail after the first partition, as a crash in mid-store would.
 
-    Storing it leaves a version with some part files and no commit marker.
+    Storing it leaves a version with some part files and no commit marker. Only a table in a single
+    partition is dealt out first.
     """
     stop = F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("run stopped while storing"))).otherwise(F.lit(True))
-    return df.repartition(4).where(stop.cast("boolean"))
+    parts = df if df.rdd.getNumPartitions() > 1 else df.repartition(4)
+    return parts.where(stop.cast("boolean"))

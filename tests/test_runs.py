@@ -33,3 +33,8 @@ def test_merged_table_of_a_resumed_run_uses_what_was_stored(spark):
     assert etl.run_etl(lake, weather, traffic, run_id, stop).failed_stage == "silver"
     assert etl.run_etl(lake, weather, traffic, run_id).ok
     assert sorted(r.row_seq for r in lake.read("silver", "merged_data", CLEAN_WEATHER).collect()) == [1, 1, 1, 2]
+
+
+def test_a_table_in_several_partitions_is_stopped_where_it_lies(spark):
+    assert etl.failing_after_first_partition(spark.range(0, 60, 1, 6)).rdd.getNumPartitions() == 6
+    assert etl.failing_after_first_partition(spark.range(0, 60, 1, 1)).rdd.getNumPartitions() == 4
