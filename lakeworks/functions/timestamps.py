@@ -104,7 +104,7 @@ def hour_start(ts: Column) -> Column:
 
 def day_start(ts: Column) -> Column:
     """``ts`` at midnight of its date, as timestamp_ntz."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.lit(0), F.lit(0), F.lit(0))
+    return ts.cast("date").cast("timestamp_ntz")
 
 
 def month_start(ts: Column) -> Column:

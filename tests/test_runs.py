@@ -38,3 +38,15 @@ def test_merged_table_of_a_resumed_run_uses_what_was_stored(spark):
 def test_a_table_in_several_partitions_is_stopped_where_it_lies(spark):
     assert etl.failing_after_first_partition(spark.range(0, 60, 1, 6)).rdd.getNumPartitions() == 6
     assert etl.failing_after_first_partition(spark.range(0, 60, 1, 1)).rdd.getNumPartitions() == 4
+
+
+def test_day_start_needs_no_time_zone(spark):
+    times = [dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(1969, 12, 31, 0, 0, 1), dt.datetime(2023, 3, 26, 1, 30), None]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(day_start(F.col("t")).alias("d"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/London", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r.d for r in df.collect()] == [t and t.replace(hour=0, minute=0, second=0) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
