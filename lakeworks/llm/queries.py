@@ -17,7 +17,7 @@ from lakeworks.session import configure, fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    return configure(spark, short_rows=False).read.parquet(f"{folder}/{name}.parquet")
 
 
 def fold(key: str | Column, folds: int) -> Column:

@@ -40,6 +40,15 @@ def test_a_table_in_several_partitions_is_stopped_where_it_lies(spark):
     assert etl.failing_after_first_partition(spark.range(0, 60, 1, 1)).rdd.getNumPartitions() == 4
 
 
+def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    own = spark.newSession()
+    assert session.configure(own, short_rows=False).conf.get(name, None) is None
+    assert session.configure(own).conf.get(name) == "16m"
+    own.conf.set(name, "1m")
+    assert session.configure(own).conf.get(name) == "1m"
+
+
 def test_day_start_needs_no_time_zone(spark):
     times = [dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(1969, 12, 31, 0, 0, 1), dt.datetime(2023, 3, 26, 1, 30), None]
     df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(day_start(F.col("t")).alias("d"))
